@@ -49,12 +49,14 @@ def densify_calendar(
     start: str,
     end: str,
 ) -> DataFrame:
-    """One row per key and calendar day from ``start`` to ``end``, facts left-joined.
+    """One row per key row and calendar day from ``start`` to ``end``, facts left-joined.
+
+    Every column of ``keys`` is carried onto its rows (a name beside the ticker, say).
 
     Measures are null on gaps (no filling). The calendar is generated per key row by
     ``explode(sequence(...))`` rather than by a join, so each key expands inside its
     own task, and the join with the facts is an ordinary equi-join on (key, date).
     """
     key = list(key)
-    grid = keys.select(*key, F.explode(date_sequence(start, end)).alias(date_col))
+    grid = keys.select("*", F.explode(date_sequence(start, end)).alias(date_col))
     return grid.join(facts, key + [date_col], "left")

@@ -36,7 +36,7 @@ def align_types(stored: DataFrame, batch: DataFrame, cols: Sequence[str] | None
 
 def new_rows(
     batch: DataFrame,
-    stored: DataFrame,
+    stored: DataFrame | None,
     cols: Sequence[str] | None = None,
     order: Sequence[str] | None = None,
 ) -> DataFrame:
@@ -55,16 +55,23 @@ def new_rows(
     value held millions of times moves as a handful of rows. The decisions are joined
     back to the batch with a null-safe equi-join (AQE splits a skewed batch side).
     """
-    cols = list(cols) if cols is not None else [c for c in batch.columns if c in stored.columns]
-    stored = align_types(stored.select(*[c for c in stored.columns if c in cols]), batch, cols)
-    if not order:
-        return batch.join(stored, _null_safe_keys(batch, stored, cols), "left_anti")
+    if stored is None:
+        if not order:
+            raise ValueError("new_rows needs a store, a load order, or both")
+        cols = list(cols) if cols is not None else list(batch.columns)
+    else:
+        cols = list(cols) if cols is not None else [c for c in batch.columns if c in stored.columns]
+        stored = align_types(stored.select(*[c for c in stored.columns if c in cols]), batch, cols)
+        if not order:
+            return batch.join(stored, _null_safe_keys(batch, stored, cols), "left_anti")
 
     load = F.struct(*[F.col(c) for c in order])
-    marked = batch.select(*cols, load.alias("_load"), F.lit(False).alias("_held")).unionByName(
-        stored.select(*cols, F.lit(None).cast(batch.select(load.alias("l")).schema["l"].dataType).alias("_load"),
-                      F.lit(True).alias("_held"))
-    )
+    marked = batch.select(*cols, load.alias("_load"), F.lit(False).alias("_held"))
+    if stored is not None:
+        load_type = batch.select(load.alias("l")).schema["l"].dataType
+        marked = marked.unionByName(
+            stored.select(*cols, F.lit(None).cast(load_type).alias("_load"), F.lit(True).alias("_held"))
+        )
     first = (
         marked.groupBy(*cols)
         .agg(F.max("_held").alias("_held"), F.min("_load").alias("_first"))

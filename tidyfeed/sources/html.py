@@ -73,9 +73,12 @@ def table_rows(table: Column) -> Column:
 
 
 def body_rows(table: Column) -> Column:
-    """Rows inside the table's ``<tbody>`` sections; all rows when it has none."""
+    """Rows inside the table's ``<tbody>`` sections; without one, every row after the first."""
     bodies = F.regexp_extract_all(table, F.lit(_TBODY), F.lit(1))
-    return F.when(F.size(bodies) > 0, F.flatten(F.transform(bodies, table_rows))).otherwise(table_rows(table))
+    rows = table_rows(table)
+    return F.when(F.size(bodies) > 0, F.flatten(F.transform(bodies, table_rows))).otherwise(
+        F.slice(rows, 2, F.greatest(F.size(rows) - 1, F.lit(0)))
+    )
 
 
 def row_cells(row: Column) -> Column:
