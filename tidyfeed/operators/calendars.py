@@ -24,7 +24,8 @@ def date_sequence(start: str | Column, end: str | Column) -> Column:
 
 def year_range(spark: SparkSession, start: int, as_of: str) -> DataFrame:
     """``year`` from ``start`` to the year of ``as_of``, inclusive."""
-    return spark.range(1).select(F.explode(F.sequence(F.lit(start), F.year(_date(as_of)))).cast("int").alias("year"))
+    years = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.year(_date(as_of)))).alias("year"))
+    return years.select(F.col("year").cast("int"))
 
 
 def business_days(spark: SparkSession, start: str, as_of: str, name: str = "date") -> DataFrame:

@@ -89,9 +89,16 @@ def route_rows(df: DataFrame, column: str, codes: Sequence[str], inside: str, ou
 
 
 def unpivot(df: DataFrame, ids: Sequence[str], values: Sequence[str] | None, variable: str, value: str) -> DataFrame:
-    """Wide to long with nulls kept; ``values=None`` melts every column not in ``ids``."""
+    """Wide to long with nulls kept; ``values=None`` melts every column not in ``ids``.
+
+    Headings are quoted, so a heading holding a ``.`` stays one column.
+    """
     values = list(values) if values is not None else [c for c in df.columns if c not in ids]
-    return df.unpivot(list(ids), values, variable, value)
+
+    def quoted(name: str) -> Column:
+        return F.col("`" + name.replace("`", "``") + "`")
+
+    return df.unpivot([quoted(c) for c in ids], [quoted(c) for c in values], variable, value)
 
 
 def apply_schema(df: DataFrame, schema: T.StructType, date_formats: Sequence[str] = ("yyyy-MM-dd",)) -> DataFrame:

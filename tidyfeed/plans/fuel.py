@@ -326,3 +326,38 @@ def fuel_price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "fuel_pages")
     store = read_table(spark, tables_dir, "fuel_store")
     return price_revisions(pages, store)
+
+
+def load_fuel_prices(pages: DataFrame, store_path: str, fmt: str = "parquet") -> DataFrame:
+    """The recurring fuel job against a stored table: append the new rows, return the counts.
+
+    The store is created (typed, empty) when absent. Parsed rows and the rows to add
+    are staged under the checkpoint folder before anything is appended, so the
+    comparison never reads the store while it is being written, and a lost executor
+    re-reads staged files instead of re-parsing pages. Stored rows are never
+    rewritten; nothing is written when no row is new. Returns, per successful fetch,
+    the rows extracted, already stored and added.
+    """
+    from tidyfeed.session import stage
+    from tidyfeed.sinks.stores import append_csv, create_table, path_exists, read_csv_store, read_table_store
+
+    spark = pages.sparkSession
+    if fmt == "csv":
+        stored = read_csv_store(spark, store_path, STORE_SCHEMA)
+    else:
+        if not path_exists(spark, store_path):
+            create_table(spark, store_path, STORE_SCHEMA)
+        stored = read_table_store(spark, store_path)
+    rows = stage(long_form(pages), "fuel-long-form")
+    added = stage(new_rows(rows, stored, STORE_COLUMNS, order=FETCH_ORDER), "fuel-added")
+    if not added.isEmpty():
+        if fmt == "csv":
+            append_csv(added.select(*STORE_COLUMNS), store_path)
+        else:
+            added.select(*STORE_COLUMNS).write.mode("append").parquet(store_path)
+    extracted = rows.groupBy("page_id").agg(F.count(F.lit(1)).alias("extracted"))
+    n_added = added.groupBy("page_id").agg(F.count(F.lit(1)).alias("added"))
+    out = successful(pages).select("page_id", "url").join(extracted, "page_id", "left").join(n_added, "page_id", "left")
+    e = F.coalesce(F.col("extracted"), F.lit(0)).cast("long")
+    a = F.coalesce(F.col("added"), F.lit(0)).cast("long")
+    return out.select("page_id", "url", e.alias("extracted"), (e - a).alias("already_stored"), a.alias("added"))

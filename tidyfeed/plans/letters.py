@@ -73,3 +73,12 @@ def pending_downloads(listing_pages: DataFrame, letters: DataFrame) -> DataFrame
 
 def letter_pending_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pending_downloads(read_table(spark, tables_dir, "listing_pages"), read_table(spark, tables_dir, "letters"))
+
+
+def letter_payloads(letters: DataFrame) -> DataFrame:
+    """Downloaded letters as payloads named after their url: the earliest fetch of each
+    name (ties: smaller doc_id), its text as UTF-8 bytes."""
+    named = letters.withColumn("file_name", url_basename(F.col("url")))
+    first = named.groupBy("file_name").agg(F.min(F.struct("fetched_at", "doc_id")).alias("_f"))
+    keep = first.select(F.col("_f.doc_id").alias("doc_id"))
+    return named.join(keep, "doc_id", "left_semi").select("file_name", "url", F.encode("text", "UTF-8").alias("content"))
