@@ -82,3 +82,14 @@ def letter_payloads(letters: DataFrame) -> DataFrame:
     first = named.groupBy("file_name").agg(F.min(F.struct("fetched_at", "doc_id")).alias("_f"))
     keep = first.select(F.col("_f.doc_id").alias("doc_id"))
     return named.join(keep, "doc_id", "left_semi").select("file_name", "url", F.encode("text", "UTF-8").alias("content"))
+
+
+def comment_terms_approx(spark: SparkSession, tables_dir: str, k: int = TOP_TERMS) -> DataFrame:
+    """Frequent comment terms with bounded memory per task (see
+    :func:`tidyfeed.operators.heavy_hitters.frequent_terms`); reported counts are exact."""
+    from tidyfeed.operators.heavy_hitters import frequent_terms
+    from tidyfeed.operators.terms import terms
+
+    text = comment_text(read_table(spark, tables_dir, "letters"))
+    words = text.select(F.explode(terms(F.col("text"))).alias("term")).where(~F.col("term").isin(STOP_WORDS))
+    return frequent_terms(words, k)
