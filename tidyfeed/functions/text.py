@@ -7,10 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's str.strip understands it: Unicode White_Space plus the
-# information separators U+001C to U+001F.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_TRIM = rf"(?U)^{_WS}+|{_WS}+\z"
+# White space as Python's str.strip understands it: tab, line feed, vertical tab, form
+# feed, carriage return, the information separators U+001C to U+001F, space, next line,
+# no-break space, ogham space mark, U+2000 to U+200A, line and paragraph separators,
+# narrow no-break space, medium mathematical space and ideographic space.
+WHITESPACE = "".join(
+    chr(c)
+    for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B))
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
 
 # Named character references decoded in page text (HTML names and their characters).
 NAMED_ENTITIES = {
@@ -28,8 +34,9 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Trim white space, Unicode spaces included, from both ends."""
-    return F.regexp_replace(_col(c), _TRIM, "")
+    """Trim white space, Unicode spaces included, from both ends (a character-set trim,
+    no regular expression)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def _decode_numeric(c: Column) -> Column:
@@ -116,7 +123,8 @@ def extract_sections(lines: Column | str, marker: str) -> Column:
     The lines of a section are joined with single spaces. A marker with no empty line
     after it gives no section; an empty line right after it gives ``''``. A marker
     inside another section still starts its own, so sections may overlap. The result
-    is an array in marker order, computed inside the row (no shuffle).
+    is an array in marker order, computed inside the row (no shuffle). Pass ``lines``
+    as a column reference: the search reads it once per line.
     """
     lines = _col(lines)
     n = F.size(lines)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidyfeed.functions.dates import complete_date, month_start, us_date
 from tidyfeed.functions.numbers import to_number
 from tidyfeed.operators.arrays import explode_array
-from tidyfeed.session import spread
+from tidyfeed.session import spread, stage
 from tidyfeed.operators.incremental import high_watermark, new_rows, skip_fetched
 from tidyfeed.operators.manifest import fill_template, param_grid
 from tidyfeed.sources.html import grid_cells, headed_grid, with_grid
@@ -236,8 +236,10 @@ def added_rows(pages: DataFrame, store: DataFrame) -> DataFrame:
 
     A row is new when neither the store nor an earlier fetch holds an equal row
     (all eight columns, null matching null); every copy within its fetch is added.
+    The comparison reads the batch twice, so the parsed rows are staged first and
+    the pages are parsed once.
     """
-    return new_rows(long_form(pages), store, STORE_COLUMNS, order=FETCH_ORDER)
+    return new_rows(stage(long_form(pages), "fuel-long-form"), store, STORE_COLUMNS, order=FETCH_ORDER)
 
 
 def fuel_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,7 +253,7 @@ def fuel_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per successful fetch: rows extracted, already stored and added."""
     pages = read_table(spark, tables_dir, "fuel_pages")
     store = read_table(spark, tables_dir, "fuel_store")
-    rows = long_form(pages)
+    rows = stage(long_form(pages), "fuel-long-form")
     extracted = rows.groupBy("page_id").agg(F.count(F.lit(1)).alias("extracted"))
     added = new_rows(rows, store, STORE_COLUMNS, order=FETCH_ORDER).groupBy("page_id").agg(F.count(F.lit(1)).alias("added"))
     out = successful(pages).select("page_id", "url").join(extracted, "page_id", "left").join(added, "page_id", "left")
@@ -338,7 +340,6 @@ def load_fuel_prices(pages: DataFrame, store_path: str, fmt: str = "parquet") ->
     rewritten; nothing is written when no row is new. Returns, per successful fetch,
     the rows extracted, already stored and added.
     """
-    from tidyfeed.session import stage
     from tidyfeed.sinks.stores import append_csv, create_table, path_exists, read_csv_store, read_table_store
 
     spark = pages.sparkSession

@@ -26,8 +26,13 @@ TOP_TERMS = 100
 
 
 def sections(letters: DataFrame) -> DataFrame:
-    """``(doc_id, sections array<string>)``, computed inside each letter's row."""
-    return letters.select("doc_id", extract_sections(split_lines(F.col("text")), COMMENT_MARKER).alias("sections"))
+    """``(doc_id, sections array<string>)``, computed inside each letter's row.
+
+    The lines get their own projection, so the section search reads them instead of
+    splitting the text again for every line it looks at.
+    """
+    lines = letters.select("doc_id", split_lines(F.col("text")).alias("_lines"))
+    return lines.select("doc_id", extract_sections(F.col("_lines"), COMMENT_MARKER).alias("sections"))
 
 
 def letter_comment_sections(spark: SparkSession, tables_dir: str) -> DataFrame:

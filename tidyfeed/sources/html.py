@@ -24,9 +24,8 @@ from tidyfeed.operators.arrays import explode_array
 _TABLE = r"(?is)<table\b[^>]*>(.*?)(?=</table\s*>|<table\b|\z)"
 _TBODY = r"(?is)<tbody\b[^>]*>(.*?)(?=</tbody\s*>|<tbody\b|\z)"
 _ROW = r"(?is)<tr\b[^>]*>(.*?)(?=</tr\s*>|<tr\b|</t(?:head|body|foot)\s*>|\z)"
-_CELL = r"(?is)<t[dh]\b[^>]*>.*?(?=</t[dh]\s*>|<t[dh]\b|\z)"
-_CELL_OPEN = r"(?is)^<t[dh]\b[^>]*>"
-_COLSPAN = r"(?is)^<t[dh]\b[^>]*?(?<![\w-])colspan\s*=\s*[\"']?\s*([0-9]+)"
+_CELL = r"(?is)<t[dh]\b([^>]*)>(.*?)(?=</t[dh]\s*>|<t[dh]\b|\z)"
+_COLSPAN = r"(?is)(?<![\w-])colspan\s*=\s*[\"']?\s*([0-9]+)"
 _MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
 _ANCHOR = r"(?is)<a\b[^>]*>.*?(?:</a\s*>|(?=<a\b)|\z)"
 _ANCHOR_OPEN = r"(?is)^<a\b[^>]*>"
@@ -54,7 +53,8 @@ def _unquote(c: Column) -> Column:
 def fragment_text(fragment: Column) -> Column:
     """Visible text of an HTML fragment: tags, comments and scripts removed, entities
     decoded, white space trimmed at both ends ('' when nothing is left)."""
-    return strip_whitespace(decode_entities(F.regexp_replace(fragment, _MARKUP, "")))
+    bare = F.when(F.instr(fragment, "<") > 0, F.regexp_replace(fragment, _MARKUP, "")).otherwise(fragment)
+    return strip_whitespace(decode_entities(bare))
 
 
 def cell_text(fragment: Column) -> Column:
@@ -82,13 +82,24 @@ def body_rows(table: Column) -> Column:
 
 
 def row_cells(row: Column) -> Column:
-    """Cleaned texts of a row's ``<td>``/``<th>`` cells; a ``colspan=n`` cell fills n positions."""
-    cells = F.regexp_extract_all(row, F.lit(_CELL), F.lit(0))
+    """Cleaned texts of a row's ``<td>``/``<th>`` cells; a ``colspan=n`` cell fills n positions.
+
+    Attributes and contents come from two scans of the row with the same pattern, so
+    each cell needs no regular expression of its own unless it holds markup or a span.
+    """
+    # Zip first: a lambda that referred to the outer arrays would re-scan the row per cell.
+    cells = F.arrays_zip(
+        F.regexp_extract_all(row, F.lit(_CELL), F.lit(1)).alias("a"),
+        F.regexp_extract_all(row, F.lit(_CELL), F.lit(2)).alias("c"),
+    )
 
     def expand(cell: Column) -> Column:
-        span = F.coalesce(F.regexp_extract(cell, _COLSPAN, 1).try_cast("int"), F.lit(1))
-        span = F.least(F.greatest(span, F.lit(1)), F.lit(MAX_COLSPAN))
-        return F.array_repeat(cell_text(F.regexp_replace(cell, _CELL_OPEN, "")), span)
+        a = cell.getField("a")
+        span = F.when(
+            F.instr(F.lower(a), "colspan") > 0, F.regexp_extract(a, _COLSPAN, 1).try_cast("int")
+        ).otherwise(F.lit(1))
+        span = F.least(F.greatest(F.coalesce(span, F.lit(1)), F.lit(1)), F.lit(MAX_COLSPAN))
+        return F.array_repeat(cell_text(cell.getField("c")), span)
 
     return F.flatten(F.transform(cells, expand))
 
