@@ -362,3 +362,26 @@ def load_fuel_prices(pages: DataFrame, store_path: str, fmt: str = "parquet") ->
     e = F.coalesce(F.col("extracted"), F.lit(0)).cast("long")
     a = F.coalesce(F.col("added"), F.lit(0)).cast("long")
     return out.select("page_id", "url", e.alias("extracted"), (e - a).alias("already_stored"), a.alias("added"))
+
+
+def report_coverage(manifest: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per market and year: reports expected, held (a successful fetch exists), tried but
+    only failed, never fetched, and the held share."""
+    fetched = pages.groupBy("url").agg(F.max((F.col("status") == 200).cast("int")).alias("_ok"))
+    m = manifest.join(fetched, "url", "left")
+    g = m.groupBy("market", "year").agg(
+        F.count(F.lit(1)).alias("expected"),
+        F.count_if(F.col("_ok") == 1).alias("held"),
+        F.count_if(F.col("_ok") == 0).alias("failed_only"),
+        F.count_if(F.col("_ok").isNull()).alias("never_fetched"),
+    )
+    return g.select(
+        "market", "year",
+        *[F.col(c).cast("long").alias(c) for c in ("expected", "held", "failed_only", "never_fetched")],
+        F.try_divide(F.col("held").cast("double"), F.col("expected")).alias("coverage"),
+    )
+
+
+def fuel_report_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete the held fuel reports are, per market and year of the manifest."""
+    return report_coverage(fuel_report_manifest(spark, tables_dir), read_table(spark, tables_dir, "fuel_pages"))

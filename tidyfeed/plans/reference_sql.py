@@ -162,3 +162,16 @@ hrefs AS (
   FROM listing_pages WHERE site = 'filings')
 SELECT year, quarter, file_name, url, url IN (SELECT href FROM hrefs) AS listed FROM m
 """
+
+# Held, failed and never fetched manifest reports per market and year.
+FUEL_REPORT_COVERAGE_SQL = f"""
+WITH m AS ({FUEL_REPORT_MANIFEST_SQL}),
+f AS (SELECT url, max(CASE WHEN status = 200 THEN 1 ELSE 0 END) AS ok FROM fuel_pages GROUP BY url)
+SELECT market, year, count(*) AS expected,
+       count(*) FILTER (WHERE ok = 1) AS held,
+       count(*) FILTER (WHERE ok = 0) AS failed_only,
+       count(*) FILTER (WHERE ok IS NULL) AS never_fetched,
+       count(*) FILTER (WHERE ok = 1) / count(*) AS coverage
+FROM m LEFT JOIN f USING (url)
+GROUP BY market, year
+"""
