@@ -48,21 +48,23 @@ def frequent_terms(words: DataFrame, k: int = 100, capacity: int = 2000, candida
 
     Counts are exact for every reported term; ties are broken by term.
     """
-    summaries = words.select("term").mapInPandas(_space_saving(capacity), SUMMARY_SCHEMA)
-    per_part = summaries.groupBy("part").agg(F.max("floor").alias("floor"))
-    total_floor = per_part.agg(F.sum("floor")).scalar()
+    from tidyfeed.session import stage
+
+    # Both summaries and the candidates' exact counts are small; staging them keeps the
+    # corpus from being read again by every bound computed below.
+    summaries = stage(words.select("term").mapInPandas(_space_saving(capacity), SUMMARY_SCHEMA), "term-summaries")
+    total_floor = summaries.groupBy("part").agg(F.max("floor").alias("floor")).agg(F.sum("floor")).first()[0] or 0
     # Upper bound of a term: its counters where it was kept, the partition floor elsewhere.
-    bounds = summaries.groupBy("term").agg(
-        (F.sum("count") - F.sum("floor")).alias("_excess")
-    ).select("term", (F.col("_excess") + total_floor).alias("bound"))
+    bounds = summaries.groupBy("term").agg((F.sum("count") - F.sum("floor") + F.lit(total_floor)).alias("bound"))
     top = bounds.orderBy(F.desc("bound"), F.asc("term")).limit(candidates)
     exact = words.join(F.broadcast(top.select("term")), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    best = exact.orderBy(F.desc("n"), F.asc("term")).limit(k)
-    kth = best.agg(F.min("n")).scalar()
-    # Anything outside the candidates is bounded by the smallest candidate bound (or by
-    # the floors alone when fewer terms than candidates were kept).
-    outside = F.coalesce(top.agg(F.min("bound")).scalar(), total_floor)
-    certified = best.agg(F.count(F.lit(1))).scalar() >= F.lit(k)
-    ok = F.coalesce(certified & (outside <= kth * F.lit(1.01)), F.lit(True))
-    fallback = words.groupBy("term").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("term")).limit(k)
-    return best.where(ok).unionByName(fallback.where(~ok)).select("term", F.col("n").cast("long").alias("n"))
+    best = stage(exact.orderBy(F.desc("n"), F.asc("term")).limit(k), "term-candidates")
+    found, kth = best.agg(F.count(F.lit(1)), F.min("n")).first()
+    # Anything outside the candidates is bounded by the smallest candidate bound, or by
+    # the floors alone when fewer terms than candidates were kept.
+    n_top, lowest = top.agg(F.count(F.lit(1)), F.min("bound")).first()
+    outside = lowest if n_top >= candidates else total_floor
+    if found >= k and outside <= 1.01 * kth:
+        return best.select("term", F.col("n").cast("long").alias("n"))
+    exact_all = words.groupBy("term").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("term")).limit(k)
+    return exact_all.select("term", F.col("n").cast("long").alias("n"))
