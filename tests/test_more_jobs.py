@@ -241,3 +241,89 @@ def test_index_panel(spark, tables):
                 expected[(d, t, m.constituent_name, *vals)] += 1
     got = Counter(tuple(r) for r in index.index_prices(spark, tables).collect())
     assert got == expected
+
+
+class _Anchors(__import__("html.parser").parser.HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.anchors, self.current = [], None
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "a":
+            if self.current is not None:
+                self.anchors.append(self.current)
+            self.current = [dict(attrs).get("href"), []]
+
+    def handle_endtag(self, tag):
+        if tag == "a" and self.current is not None:
+            self.anchors.append(self.current)
+            self.current = None
+
+    def handle_data(self, data):
+        if self.current is not None:
+            self.current[1].append(data)
+
+
+def anchors(html):
+    p = _Anchors()
+    p.feed(html)
+    p.close()
+    if p.current is not None:
+        p.anchors.append(p.current)
+    return [(h, "".join(t).strip()) for h, t in p.anchors]
+
+
+def test_listing_links_and_pending_letters(spark, tables):
+    from tidyfeed.plans import letters, listings
+
+    pages = read_table(spark, tables, "listing_pages").toPandas()
+    expected = [(p.page_id, i, h, t) for p in pages.itertuples() for i, (h, t) in enumerate(anchors(p.html))]
+    assert bag(listings.listing_links(spark, tables).collect()) == bag(expected)
+    held = set(read_table(spark, tables, "letters").toPandas().url)
+    hrefs = {h for p in pages[pages.site == "letters"].itertuples() for h, _ in anchors(p.html) if h and "LetterofComment" in h}
+    want = {(h, h.rsplit("/", 1)[-1]) for h in hrefs if h not in held}
+    assert set(tuple(r) for r in letters.letter_pending_downloads(spark, tables).collect()) == want
+
+
+def test_trade_dates_and_latest_curve(spark, tables):
+    pages = read_table(spark, tables, "futures_pages").toPandas()
+    expected = []
+    for p in pages.itertuples():
+        m = re.search(r'<select[^>]*id="cmeTradeDate"[^>]*>(.*?)(?:</select>|$)', p.html, re.S)
+        if not m:
+            continue
+        for i, o in enumerate(re.finditer(r'<option([^>]*)>(.*?)(?=</option>|<option|$)', m.group(1), re.S)):
+            v = re.search(r'value="([^"]*)"', o.group(1))
+            label = o.group(2).strip()
+            d, status = trade(label)
+            expected.append((p.page_id, i, v.group(1) if v else None, label, d, status))
+    assert bag(futures.futures_trade_dates(spark, tables).collect()) == bag(expected)
+    rows = futures.settlement_rows(read_table(spark, tables, "futures_pages")).toPandas()
+    latest = rows.sort_values(["fetched_at", "page_id"]).groupby(["contract", "trade_date"], dropna=False).page_id.last()
+    keep = rows[rows.page_id.isin(set(latest)) & rows.month.notna()]
+    want = Counter((r.contract, r.trade_date, r.month, None if r.settle != r.settle else r.settle, r.settlement) for r in keep.itertuples())
+    got = Counter((r[0], r[1], r[2], r[3], r[4]) for r in futures.futures_curve_latest(spark, tables).collect())
+    assert got == want
+
+
+def test_place_names(spark, tables):
+    import json
+
+    from tidyfeed.plans import places
+
+    resp = read_table(spark, tables, "api_responses").toPandas()
+    codes = [d for b in resp[(resp.endpoint == "provinces") & (resp.status == 200)].body for d in json.loads(b).get("definitions") or []]
+    prio = {"MUN1": 1, "CITY": 2, "UTM": 3, "LTM": 4, "TOWN": 5}
+    expected = []
+    for b in resp[(resp.endpoint == "places") & (resp.status == 200)].body:
+        for it in json.loads(b).get("items") or []:
+            def code(k):
+                v = it.get(k)
+                return v.get("code") if isinstance(v, dict) else None
+
+            base = (it.get("name"), code("status"), code("concise"), it.get("location"), code("province"),
+                    None if it.get("latitude") is None else float(it["latitude"]), None if it.get("longitude") is None else float(it["longitude"]))
+            matches = [c for c in codes if c.get("code") is not None and c.get("code") == base[4]]
+            for c in matches or [{}]:
+                expected.append((*base, c.get("code"), c.get("term"), c.get("description"), prio.get(base[2], 6)))
+    assert bag(places.place_names(spark, tables).collect()) == bag(expected)
