@@ -1,4 +1,4 @@
-"""Independent, single-machine reference implementations used only by the tests.
+"""Independent, single-machine implementations used only by the tests.
 
 They share no code with the library: tables are read with Python's ``html.parser``,
 CSV with the ``csv`` module, and every rule is applied row by row in plain Python.

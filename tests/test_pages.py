@@ -26,7 +26,7 @@ def multiset(rows):
     return Counter(tuple(r) for r in rows)
 
 
-def test_fuel_cells_match_reference_parser(spark, tables):
+def test_fuel_cells_match_independent_parser(spark, tables):
     pages = read_table(spark, tables, "fuel_pages").toPandas()
     expected = []
     for p in pages.itertuples():
@@ -58,7 +58,7 @@ def test_cell_rules_on_made_up_markup(spark):
     ]
 
 
-def test_fuel_long_form_matches_reference(spark, tables):
+def test_fuel_long_form_matches_independent(spark, tables):
     pages = read_table(spark, tables, "fuel_pages").toPandas().to_dict("records")
     expected = [r for p in pages if p["status"] == 200 for r in bf.fuel_long_form(p)]
     got = fuel.fuel_long_form(spark, tables).drop("page_id").collect()
@@ -99,7 +99,7 @@ def test_fuel_job_against_a_store(spark, sf001, tmp_path):
     assert spark.read.parquet(path).count() == stored
 
 
-def test_daily_prices_match_reference(spark, tables):
+def test_daily_prices_match_independent(spark, tables):
     pages = read_table(spark, tables, "bulletin_pages").toPandas()
     first = pages.sort_values(["fetched_at", "page_id"]).drop_duplicates("url")
     expected = []
@@ -123,7 +123,7 @@ def test_daily_prices_match_reference(spark, tables):
     assert multiset(got) == multiset(expected)
 
 
-def test_sections_and_terms_match_reference(spark, tables):
+def test_sections_and_terms_match_independent(spark, tables):
     docs = read_table(spark, tables, "letters").toPandas()
     expected = [(d, i, s) for d, t in zip(docs.doc_id, docs.text) for i, s in enumerate(bf.sections(t))]
     got = letters.letter_comment_sections(spark, tables).collect()
