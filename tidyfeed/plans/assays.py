@@ -77,3 +77,21 @@ def crude_assays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def condensate_assays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assay_rows(read_table(spark, tables_dir, "landed_files"), "condensate", CONDENSATE_MEASURES)
+
+
+def load_assays(files: DataFrame, grades_path: str, crude_path: str, condensate_path: str,
+                held: DataFrame | None = None) -> DataFrame:
+    """The assay job: the saved grade list is read if present, else built and saved; grade
+    files already held (by url, in ``held``) are skipped; both snapshots are overwritten.
+    A file that does not parse gives no rows and does not stop the others. Returns the
+    grade list."""
+    from tidyfeed.operators.incremental import skip_fetched
+    from tidyfeed.sinks.stores import cache_or_build, overwrite_csv
+
+    spark = files.sparkSession
+    grades = cache_or_build(spark, grades_path, lambda: file_routes(files))
+    todo = files if held is None else skip_fetched(files, held, "url")
+    todo = todo.join(grades.select("file_id"), "file_id", "left_semi")
+    overwrite_csv(assay_rows(todo, "crude", CRUDE_MEASURES), crude_path)
+    overwrite_csv(assay_rows(todo, "condensate", CONDENSATE_MEASURES), condensate_path)
+    return grades

@@ -124,3 +124,15 @@ def request_grid(responses: DataFrame) -> DataFrame:
 
 def place_request_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return request_grid(read_table(spark, tables_dir, "api_responses"))
+
+
+def load_places(responses: DataFrame, table_path: str, csv_path: str) -> DataFrame:
+    """The place-name job: replace the stored place table, write the same rows as a CSV
+    file, and return the responses that may have hit the item cap."""
+    from tidyfeed.session import stage
+    from tidyfeed.sinks.stores import overwrite_csv, write_table
+
+    rows = stage(places(responses), "places")
+    write_table(rows, table_path, mode="replace")
+    overwrite_csv(rows.coalesce(1), csv_path)
+    return truncation_flags(responses).where("truncated")

@@ -68,3 +68,10 @@ def refinery_canada_distillation(spark: SparkSession, tables_dir: str) -> DataFr
     return c.where(
         (F.col("country") == "Canada") & (F.col("type") == "Refinery") & (F.col("refining_type") == "Atmospheric Distillation")
     )
+
+
+def load_capacity(files: DataFrame, csv_path: str) -> int:
+    """The refinery job: append to the CSV store only rows it does not hold yet."""
+    from tidyfeed.sinks.stores import append_csv
+
+    return append_csv(capacity(files), csv_path, dedupe=True)

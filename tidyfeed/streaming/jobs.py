@@ -53,8 +53,13 @@ def daily_prices_stream(pages: DataFrame, store_path: str, urls_path: str, check
     def handle(batch: DataFrame, epoch: int) -> None:
         staged = stage(batch, "bulletin-stream-batch")
         fresh = staged
+        taken_before = []
         if path_exists(spark, urls_path):
-            fresh = staged.join(spark.read.parquet(urls_path), "url", "left_anti")
+            taken_before.append(spark.read.parquet(urls_path).select("url"))
+        if path_exists(spark, store_path):
+            taken_before.append(spark.read.parquet(store_path).select("url"))
+        for held in taken_before:
+            fresh = fresh.join(held.distinct(), "url", "left_anti")
         first = bulletin.first_fetches(fresh)
         taken = stage(fresh.join(first, "page_id", "left_semi"), "bulletin-stream-taken")
         if taken.isEmpty():
