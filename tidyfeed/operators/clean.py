@@ -157,3 +157,27 @@ def sort_by(df: DataFrame, *keys: Column) -> DataFrame:
 def limit_rows(df: DataFrame, n: int, *order: Column) -> DataFrame:
     """The first ``n`` rows in a stated order (a preview or trial run)."""
     return df.orderBy(*order).limit(n)
+
+
+def lookup_join(df: DataFrame, dim: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left equi-join to a dimension, keeping both key columns; unmatched rows get nulls.
+
+    The join strategy is left to Spark: a small dimension is broadcast from its
+    measured size, a large one is shuffled."""
+    return df.join(dim, df[left_key] == dim[right_key], "left")
+
+
+def success_rate(status: DataFrame, group: Sequence[str], ok: str = "ok") -> DataFrame:
+    """Per group: attempts, successes and successes / attempts (null for no attempts)."""
+    g = status.groupBy(*group).agg(F.count(F.lit(1)).alias("attempts"), F.count_if(F.col(ok)).alias("successes"))
+    return g.select(
+        *group,
+        F.col("attempts").cast("long"),
+        F.col("successes").cast("long"),
+        F.try_divide(F.col("successes").cast("double"), F.col("attempts")).alias("success_rate"),
+    )
+
+
+def flag_truncated(df: DataFrame, count: Column, cap: int, name: str = "truncated") -> DataFrame:
+    """Mark rows whose item count reaches a service cap (the result may have been cut)."""
+    return df.withColumn(name, count >= F.lit(cap))

@@ -14,6 +14,7 @@ from tidyfeed.functions.numbers import to_number
 from tidyfeed.functions.text import add_suffix
 from tidyfeed.operators.arrays import explode_array
 from tidyfeed.operators.calendars import densify_calendar
+from tidyfeed.operators.clean import success_rate
 from tidyfeed.sources.csvtext import csv_fields, field, nonblank_lines
 from tidyfeed.tables import read_table
 
@@ -68,16 +69,7 @@ def index_fetch_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of members with price data, per member list: successes over attempts."""
-    status = index_fetch_status(spark, tables_dir)
-    g = status.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("ok")).alias("successes")
-    )
-    return g.select(
-        "file_id",
-        F.col("attempts").cast("long"),
-        F.col("successes").cast("long"),
-        F.try_divide(F.col("successes").cast("double"), F.col("attempts")).alias("success_rate"),
-    )
+    return success_rate(index_fetch_status(spark, tables_dir), ["file_id"])
 
 
 def price_panel(member_rows: DataFrame, bars: DataFrame, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyfeed.functions.text import map_with_default
+from tidyfeed.operators.clean import flag_truncated, lookup_join
 from tidyfeed.operators.manifest import fill_template
 from tidyfeed.sources.json import array_length, json_records
 from tidyfeed.tables import read_table
@@ -66,7 +67,7 @@ def places(responses: DataFrame) -> DataFrame:
         "longitude",
     )
     codes = provinces(responses).select("code", F.col("term").alias("abbrev"), "description")
-    joined = flat.join(codes, flat.province_code == codes.code, "left")
+    joined = lookup_join(flat, codes, "province_code", "code")
     return joined.select(
         "name", "status", "concise", "location", "province_code", "latitude", "longitude", "code", "abbrev", "description",
         map_with_default(F.col("concise"), PRIORITY, OTHER_PRIORITY).cast("int").alias("priority"),
@@ -79,10 +80,8 @@ def place_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def truncation_flags(responses: DataFrame, cap: int = ITEM_CAP) -> DataFrame:
     """Per answered places response: its item count and whether it reached the cap."""
-    n = array_length(F.col("body"), "items")
-    return answered(responses, "places").select(
-        "response_id", "url", n.alias("items"), (n >= cap).alias("truncated")
-    )
+    counted = answered(responses, "places").select("response_id", "url", array_length(F.col("body"), "items").alias("items"))
+    return flag_truncated(counted, F.col("items"), cap)
 
 
 def place_truncation_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
