@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,15 +19,8 @@ WHITESPACE = "".join(
     + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
 
-# Named character references decoded in page text (HTML names and their characters).
-NAMED_ENTITIES = {
-    "nbsp": " ",
-    "lt": "<",
-    "gt": ">",
-    "quot": '"',
-    "apos": "'",
-    "amp": "&",
-}
+# Named character references: the HTML 4 set from the standard library, plus apos.
+NAMED_ENTITIES = {**{name: chr(cp) for name, cp in name2codepoint.items()}, "apos": "'"}
 
 
 def _col(c: Column | str) -> Column:
@@ -39,34 +33,35 @@ def strip_whitespace(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
-def _decode_numeric(c: Column) -> Column:
-    """Decode ``&#NNN;`` and ``&#xHH;`` references by splitting on ``&#``."""
-    parts = F.split(c, "&#")
+def decode_entities(c: Column | str) -> Column:
+    """Decode character references (``&#233;``, ``&#xE9;``, ``&eacute;``) in one pass.
+
+    The text is split at ``&``; each piece that starts with a reference and ``;`` is
+    decoded through a literal map or a code point, so ``&amp;#39;`` becomes the text
+    ``&#39;`` as a single decoding pass would leave it. Text without ``&`` is returned
+    as it is, without any work.
+    """
+    c = _col(c)
+    names = F.create_map(*[F.lit(x) for kv in NAMED_ENTITIES.items() for x in kv])
+    parts = F.split(c, "&")
 
     def piece(p: Column) -> Column:
-        dec = F.regexp_extract(p, r"^([0-9]{1,7});", 1)
-        hexa = F.regexp_extract(p, r"^[xX]([0-9a-fA-F]{1,6});", 1)
+        dec = F.regexp_extract(p, r"^#([0-9]{1,7});", 1)
+        hexa = F.regexp_extract(p, r"^#[xX]([0-9a-fA-F]{1,6});", 1)
+        name = F.regexp_extract(p, r"^([A-Za-z][A-Za-z0-9]{1,31});", 1)
         code = F.when(dec != "", F.conv(dec, 10, 16)).when(hexa != "", F.upper(hexa))
         valid = code.isNotNull() & (F.conv(code, 16, 10).cast("long") <= 0x10FFFF)
         char = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
-        rest = F.regexp_replace(p, r"^(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});", "")
-        return F.when(valid, F.concat(char, rest)).otherwise(F.concat(F.lit("&#"), p))
+        named = F.when(name != "", F.try_element_at(names, name))
+        rest = F.regexp_replace(p, r"^(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,31});", "")
+        return (
+            F.when(valid, F.concat(char, rest))
+            .when(named.isNotNull(), F.concat(named, rest))
+            .otherwise(F.concat(F.lit("&"), p))
+        )
 
     tail = F.array_join(F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), piece), "")
-    return F.concat(F.get(parts, 0), tail)
-
-
-def decode_entities(c: Column | str) -> Column:
-    """Decode numeric character references and the common named ones in one pass each.
-
-    ``&amp;`` is decoded last, so ``&amp;#39;`` becomes the text ``&#39;``, as a single
-    decoding pass would leave it.
-    """
-    c = _col(c)
-    out = F.when(F.instr(c, "&#") > 0, _decode_numeric(c)).otherwise(c)
-    for name, char in NAMED_ENTITIES.items():
-        out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
-    return F.when(F.instr(c, "&") > 0, out).otherwise(c)
+    return F.when(F.instr(c, "&") > 0, F.concat(F.get(parts, 0), tail)).otherwise(c)
 
 
 def text_between(c: Column | str, left: str, right: str) -> Column:
