@@ -39,6 +39,7 @@ def new_rows(
     stored: DataFrame | None,
     cols: Sequence[str] | None = None,
     order: Sequence[str] | None = None,
+    prune_on: Sequence[str] = (),
 ) -> DataFrame:
     """Batch rows with no equal row in the store, compared on ``cols`` (default: all shared columns).
 
@@ -54,6 +55,11 @@ def new_rows(
     map-side partial aggregation collapses repeated rows before the shuffle, so a
     value held millions of times moves as a handful of rows. The decisions are joined
     back to the batch with a null-safe equi-join (AQE splits a skewed batch side).
+
+    ``prune_on`` names compared columns (a report's url, its year) whose distinct batch
+    values are few: stored rows with other values can never match, so the store is
+    first semi-joined to those values. Only the store's matching slice is then shuffled,
+    and a store partitioned on such a column is pruned to the batch's partitions.
     """
     if stored is None:
         if not order:
@@ -62,6 +68,9 @@ def new_rows(
     else:
         cols = list(cols) if cols is not None else [c for c in batch.columns if c in stored.columns]
         stored = align_types(stored.select(*[c for c in stored.columns if c in cols]), batch, cols)
+        if prune_on:
+            keys = batch.select(*prune_on).distinct()
+            stored = stored.join(keys, _null_safe_keys(stored, keys, prune_on), "left_semi")
         if not order:
             return batch.join(stored, _null_safe_keys(batch, stored, cols), "left_anti")
 

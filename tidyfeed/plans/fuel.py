@@ -47,6 +47,9 @@ STORE_SCHEMA = (
 )
 # Load order of fetches.
 FETCH_ORDER = ["fetched_at", "page_id"]
+# Stored rows can only equal a batch row of the same report, so the store is cut to the
+# batch's reports (and years) before it is compared.
+PRUNE_ON = ["year", "url"]
 
 
 def header_row(year: Column) -> Column:
@@ -239,7 +242,7 @@ def added_rows(pages: DataFrame, store: DataFrame) -> DataFrame:
     The comparison reads the batch twice, so the parsed rows are staged first and
     the pages are parsed once.
     """
-    return new_rows(stage(long_form(pages), "fuel-long-form"), store, STORE_COLUMNS, order=FETCH_ORDER)
+    return new_rows(stage(long_form(pages), "fuel-long-form"), store, STORE_COLUMNS, order=FETCH_ORDER, prune_on=PRUNE_ON)
 
 
 def fuel_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,7 +258,7 @@ def fuel_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = read_table(spark, tables_dir, "fuel_store")
     rows = stage(long_form(pages), "fuel-long-form")
     extracted = rows.groupBy("page_id").agg(F.count(F.lit(1)).alias("extracted"))
-    added = new_rows(rows, store, STORE_COLUMNS, order=FETCH_ORDER).groupBy("page_id").agg(F.count(F.lit(1)).alias("added"))
+    added = new_rows(rows, store, STORE_COLUMNS, order=FETCH_ORDER, prune_on=PRUNE_ON).groupBy("page_id").agg(F.count(F.lit(1)).alias("added"))
     out = successful(pages).select("page_id", "url").join(extracted, "page_id", "left").join(added, "page_id", "left")
     e = F.coalesce(F.col("extracted"), F.lit(0)).cast("long")
     a = F.coalesce(F.col("added"), F.lit(0)).cast("long")
@@ -350,7 +353,7 @@ def load_fuel_prices(pages: DataFrame, store_path: str, fmt: str = "parquet") ->
             create_table(spark, store_path, STORE_SCHEMA)
         stored = read_table_store(spark, store_path)
     rows = stage(long_form(pages), "fuel-long-form")
-    added = stage(new_rows(rows, stored, STORE_COLUMNS, order=FETCH_ORDER), "fuel-added")
+    added = stage(new_rows(rows, stored, STORE_COLUMNS, order=FETCH_ORDER, prune_on=PRUNE_ON), "fuel-added")
     if not added.isEmpty():
         if fmt == "csv":
             append_csv(added.select(*STORE_COLUMNS), store_path)
