@@ -327,3 +327,50 @@ def test_place_names(spark, tables):
             for c in matches or [{}]:
                 expected.append((*base, c.get("code"), c.get("term"), c.get("description"), prio.get(base[2], 6)))
     assert bag(places.place_names(spark, tables).collect()) == bag(expected)
+
+
+def month_of(label):
+    m = re.match(r"^([A-Z][a-z]{2})-([0-9]{4})$", label or "")
+    return dt.date(int(m.group(2)), MONTHS.index(m.group(1)) + 1, 1) if m and m.group(1) in MONTHS else None
+
+
+def test_period_options_and_new_months(spark, tables):
+    pages = read_table(spark, tables, "export_pages").toPandas()
+    labels = {o.strip() for h in pages.html for o in re.findall(r"<option[^>]*>(.*?)(?=</option>|<option|</select|$)", h, re.S)}
+    want = {(l, month_of(l), month_of(l).strftime("%d/%m/%Y") + " 12:00:00 AM" if month_of(l) else None) for l in labels}
+    assert set(tuple(r) for r in exports.export_period_options(spark, tables).collect()) == want
+    expected = set()
+    transport = pages[pages.report == "transport"]
+    for (terminal, product), g in transport.groupby(["terminal", "product"]):
+        periods = [dt.date(int(m.group(1)), int(m.group(2)), 1) for u in g.url for m in [re.search(r"period=(\d{4})-(\d{2})", u)] if m]
+        mark = max(periods) if periods else None
+        for h in g.html:
+            sel = re.search(r'<select[^>]*id="ddlFrom"[^>]*>(.*?)(?=</select>|<select|$)', h, re.S)
+            for o in re.findall(r"<option[^>]*>(.*?)(?=</option>|<option|$)", sel.group(1) if sel else "", re.S):
+                p = month_of(o.strip())
+                if p is not None and (mark is None or p > mark):
+                    expected.add((terminal, product, p, p.strftime("%d/%m/%Y") + " 12:00:00 AM"))
+    assert set(tuple(r) for r in exports.export_new_months(spark, tables).collect()) == expected
+
+
+def test_place_request_grid(spark, tables):
+    import json
+
+    from tidyfeed.plans import places
+
+    resp = read_table(spark, tables, "api_responses").toPandas().sort_values("response_id")
+    urls, seen = [], set()
+    for b in resp[(resp.endpoint == "provinces") & (resp.status == 200)].body:
+        for d in json.loads(b).get("definitions") or []:
+            code = d.get("code")
+            if code is None:
+                continue
+            types = [None] if code == "12" else ["CITY", "TOWN", "MUN1", "UTM"]
+            for t in types:
+                u = f"https://geo.example.gc/api/v2/names?province={code}&num=1000" + (f"&concise={t}" if t else "")
+                if u not in seen:
+                    seen.add(u)
+                    urls.append(u)
+    urls += [f"https://geo.example.gc/api/v2/names?q={t}&num=1000" for t in ["Port", "Saint", "Mount", "Fort", "Lake"]]
+    got = [r.url for r in places.place_request_grid(spark, tables).orderBy("position").collect()]
+    assert got == urls

@@ -100,7 +100,8 @@ def request_grid(responses: DataFrame) -> DataFrame:
     types = F.when(F.col("code") == UNTYPED_PROVINCE, F.array(F.lit(None).cast("string"))).otherwise(
         F.array(*[F.lit(t) for t in REQUEST_TYPES])
     )
-    grid = defs.select("response_id", "_pos", "code", F.posexplode(types).alias("_t", "type"))
+    # A definition without a code names no request.
+    grid = defs.where(F.col("code").isNotNull()).select("response_id", "_pos", "code", F.posexplode(types).alias("_t", "type"))
     url = F.when(F.col("type").isNull(), fill_template(UNTYPED_URL, code=F.col("code"))).otherwise(
         fill_template(TYPED_URL, code=F.col("code"), type=F.col("type"))
     )
