@@ -374,3 +374,36 @@ def test_place_request_grid(spark, tables):
     urls += [f"https://geo.example.gc/api/v2/names?q={t}&num=1000" for t in ["Port", "Saint", "Mount", "Fort", "Lake"]]
     got = [r.url for r in places.place_request_grid(spark, tables).orderBy("position").collect()]
     assert got == urls
+
+
+def test_report_index(spark, tables):
+    from tidyfeed.plans import listings
+
+    pages = read_table(spark, tables, "listing_pages").toPandas()
+    expected = []
+    for p in pages[pages.site == "reports"].itertuples():
+        seg = [s for s in re.sub(r"[?#].*$", "", p.url).split("://", 1)[-1].split("/")[1:] if s]
+        last = seg[-1] if seg else None
+        for markup in re.findall(r"<a\b[^>]*>.*?(?:</a\s*>|(?=<a\b)|$)", p.html, re.S | re.I):
+            if "csv" in markup and "_v" not in markup:
+                h = re.search(r'href\s*=\s*"([^"]*)"', markup)
+                href = h.group(1) if h else None
+                url = None if last is None or href is None else f"https://grid.example.on/public/{last}/{href}"
+                expected.append((p.page_id, p.url, url))
+    assert bag(listings.report_index(spark, tables).collect()) == bag(expected)
+
+
+def test_index_status_and_coverage(spark, tables):
+    members = index.index_members(spark, tables).toPandas()
+    bars = read_table(spark, tables, "quote_bars").toPandas()
+    bars = bars[(bars.bar_date >= dt.date(2012, 1, 1)) & (bars.bar_date <= dt.date(2019, 12, 31))]
+    have = set(bars.ticker)
+    status = [(m.file_id, f"{m.symbol}.TO" if m.symbol is not None else None, (f"{m.symbol}.TO" in have) if m.symbol is not None else False)
+              for m in members.itertuples()]
+    assert bag(index.index_fetch_status(spark, tables).collect()) == bag(status)
+    per = {}
+    for f, _, ok in status:
+        a, s = per.get(f, (0, 0))
+        per[f] = (a + 1, s + int(ok))
+    want = {(f, a, s, s / a) for f, (a, s) in per.items()}
+    assert set(tuple(r) for r in index.index_coverage(spark, tables).collect()) == want
