@@ -132,8 +132,8 @@ def spans_of(text: Column, rule: Rule, order: int) -> Column:
     return F.when(likely, F.aggregate(pieces, begin, step, lambda state: state["spans"])).otherwise(empty)
 
 
-def find_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Add ``secrets``: array of ``start, rank, end, kind``, ordered by start and then by rule."""
+def find_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", rules: tuple[Rule, ...] = RULES, into: str = "secrets") -> DataFrame:
+    """Add ``into``: array of ``start, rank, end, kind``, ordered by start and then by rule."""
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     indexed = {kind: query for kind, query in queries.items() if query}
     grams = sorted(set().union(*map(trigrams_of, indexed.values())))
@@ -147,12 +147,12 @@ def find_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", rules:
         found = spans_of(content, rule, order)
         spans.append(F.when(F.array_contains("_rules", rule.kind), found) if rule.kind in indexed else found)
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-    out = df.withColumn("secrets", F.sort_array(F.concat(*(F.coalesce(found, none) for found in spans))))
+    out = df.withColumn(into, F.sort_array(F.concat(*(F.coalesce(found, none) for found in spans))))
     return out.drop("_rules")
 
 
-def redact(df: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
-    """Replace the spans in ``secrets`` by ``mark``; overlapping spans give one mark."""
+def redact(df: DataFrame, text: str = "text", spans: str = "secrets", mark: str = "[secret]") -> DataFrame:
+    """Replace the given spans of a text by ``mark``; overlapping spans give one mark."""
     content = F.col(text)
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -165,7 +165,7 @@ def redact(df: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFra
         )
 
     rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(content, state["at"] + 1, F.length(content)))
-    return df.withColumn(text, F.when(F.size("secrets") > 0, F.aggregate("secrets", begin, step, rest)).otherwise(content))
+    return df.withColumn(text, F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, rest)).otherwise(content))
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
