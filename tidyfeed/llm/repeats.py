@@ -30,7 +30,7 @@ from tidyfeed.tables import read_table
 SPAN = 50
 # The differences of these positions give every remainder of the modulus once.
 MODULUS, COVER = 21, (0, 1, 4, 14, 16)
-# Bytes of texts per pack, fingerprints per block, and turns in which the blocks are sorted.
+# Bytes of texts per pack, fingerprints per block, and turns (a power of two) in which the blocks are sorted.
 PACK_BYTES = 1 << 21
 BLOCK_KEYS = 1 << 21
 TURNS = 2
@@ -86,10 +86,14 @@ class Pack:
 
 
 class Strings:
-    """The distinct strings at some positions of a pack, in order of first appearance."""
-
-    def __init__(self, pack: Pack, places: np.ndarray, depth: int, blocks: int) -> None:
-        keys, first, which = np.unique(rolling(pack.codes, depth)[places] if len(places) else np.zeros(0, np.uint64), return_index=True, return_inverse=True)
+    """The distinct strings at some positions of a pack, in order of first appearance: all, or those of one turn's blocks."""
+
+    def __init__(self, pack: Pack, places: np.ndarray, depth: int, blocks: int, turn: int | None = None) -> None:
+        found = rolling(pack.codes, depth)[places] if len(places) else np.zeros(0, np.uint64)
+        if turn is not None:
+            due = found & np.uint64(TURNS - 1) == turn
+            places, found = places[due], found[due]
+        keys, first, which = np.unique(found, return_index=True, return_inverse=True)
         order = np.argsort(first)
         slot = np.empty_like(order)
         slot[order] = np.arange(len(order))
@@ -154,7 +158,7 @@ def make_packs(df: DataFrame, key: str, text: str) -> DataFrame:
     return texts.mapInArrow(packs, PACK.partition(", ")[2]).select(F.monotonically_increasing_id().alias("pack"), "*")
 
 
-def ask(packs: DataFrame, strings: Callable[[dict], tuple[Pack, Strings]], blocks: int, by_id: bool) -> list[DataFrame]:
+def ask(packs: DataFrame, strings: Callable[[dict, int], tuple[Pack, Strings]], blocks: int, by_id: bool) -> list[DataFrame]:
     """Sort the packs' strings block by block and reply ``pack, block, bits``.
 
     A bit says whether another pack holds the string; with ``by_id``, whether one holds it in a text with a smaller id.
@@ -166,7 +170,7 @@ def ask(packs: DataFrame, strings: Callable[[dict], tuple[Pack, Strings]], block
             for batch in batches:
                 for i in range(len(batch)):
                     (row,) = batch.slice(i, 1).to_pylist()
-                    pack, found = strings(row)
+                    pack, found = strings(row, turn)
                     due = [b for b in range(turn, blocks, TURNS) if len(found.of(b))]
                     keys = [found.keys[found.of(b)].view(np.uint8).reshape(-1, 8)[:, 8 - width :].tobytes() for b in due]
                     ids = [pack.ids[found.first[found.of(b)]].tobytes() if by_id else b"" for b in due]
@@ -217,13 +221,13 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = 1 << max(LEAST_BLOCKS, size * len(COVER) // MODULUS // BLOCK_KEYS).bit_length() - 1
 
-    def picked(row: dict) -> tuple[Pack, Strings]:
+    def picked(row: dict, turn: int | None = None) -> tuple[Pack, Strings]:
         pack = Pack(row["ids"], row["sizes"], row["body"])
-        return pack, Strings(pack, pack.picked(), SPAN - MODULUS + 1, blocks)
+        return pack, Strings(pack, pack.picked(), SPAN - MODULUS + 1, blocks, turn)
 
-    def tied(row: dict) -> tuple[Pack, Strings]:
+    def tied(row: dict, turn: int | None = None) -> tuple[Pack, Strings]:
         pack = Pack(row["ids"], row["sizes"], row["body"])
-        return pack, Strings(pack, marked_places(row["tied"], pack.total), SPAN, blocks)
+        return pack, Strings(pack, marked_places(row["tied"], pack.total), SPAN, blocks, turn)
 
     def mark(left: pa.Table, replies: pa.Table) -> pa.Table:
         """Mark the suffixes that reach a shared string at a picked position within their first bytes."""
