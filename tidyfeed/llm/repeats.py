@@ -31,7 +31,7 @@ SPAN = 50
 # The differences of these positions give every remainder of the modulus once.
 MODULUS, COVER = 21, (0, 1, 4, 14, 16)
 # Bytes of texts per pack, fingerprints per block, and turns (a power of two) in which the blocks are sorted.
-PACK_BYTES = 1 << 21
+PACK_BYTES = 1 << 20
 BLOCK_KEYS = 1 << 21
 TURNS = 2
 LEAST_BLOCKS = 32
