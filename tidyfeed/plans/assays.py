@@ -14,7 +14,7 @@ from tidyfeed.functions.dates import iso_date
 from tidyfeed.functions.text import url_basename
 from tidyfeed.operators.arrays import explode_array
 from tidyfeed.operators.clean import route_rows
-from tidyfeed.sources.csvtext import csv_fields, field_named, nonblank_lines
+from tidyfeed.sources.csvtext import csv_fields, csv_records, field_named
 from tidyfeed.tables import read_table
 
 # Grade codes whose files are condensates (exact case).
@@ -44,12 +44,12 @@ CONDENSATE_MEASURES = {
 SAMPLE_DATE = "Sample Date"
 
 
-def file_routes(files: DataFrame) -> DataFrame:
-    """Grade code of each assay file (the url's last segment without ``.CSV``) and its table."""
+def file_routes(files: DataFrame, *extra: str) -> DataFrame:
+    """Grade code of each assay file (the url's last segment without ``.CSV``), its table and ``extra`` columns."""
     assays = files.where(F.col("kind") == "assay")
     code = F.regexp_replace(url_basename(F.col("url")), r"\.CSV$", "")
     routed = route_rows(assays.withColumn("code", code), "code", CONDENSATE_CODES, "condensate", "crude")
-    return routed.select("file_id", "code", "route")
+    return routed.select("file_id", "code", "route", *extra)
 
 
 def assay_file_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,8 +58,7 @@ def assay_file_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assay_rows(files: DataFrame, route: str, measures: dict[str, str]) -> DataFrame:
     """Data rows of every file routed to ``route``, measures matched by heading, as text."""
-    routes = file_routes(files).where(F.col("route") == route).select("file_id", "code")
-    texts = files.join(routes, "file_id", "inner").select("code", nonblank_lines(F.col("text")).alias("_l"))
+    texts = file_routes(files, "text").where(F.col("route") == route).select("code", csv_records(F.col("text")).alias("_l"))
     texts = texts.select("code", csv_fields(F.get("_l", 0)).alias("_h"), F.slice("_l", 2, F.greatest(F.size("_l") - 1, F.lit(0))).alias("_recs"))
     recs = explode_array(texts, "_recs", "_rec", "code", "_h")
     recs = recs.select("code", "_h", csv_fields(F.col("_rec")).alias("_f"))
@@ -81,17 +80,23 @@ def condensate_assays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_assays(files: DataFrame, grades_path: str, crude_path: str, condensate_path: str,
                 held: DataFrame | None = None) -> DataFrame:
-    """The assay job: the saved grade list is read if present, else built and saved; grade
-    files already held (by url, in ``held``) are skipped; both snapshots are overwritten.
-    A file that does not parse gives no rows and does not stop the others. Returns the
-    grade list."""
+    """The assay job: parse the grade files not yet ``held`` (by url) and bring both snapshots up to date.
+
+    A snapshot keeps the rows of every grade it has and takes those of new or newly fetched grades; the saved
+    grade list grows in the same way. A file that does not parse gives no rows and does not stop the others.
+    Returns the grade list."""
     from tidyfeed.operators.incremental import skip_fetched
-    from tidyfeed.sinks.stores import cache_or_build, overwrite_csv
+    from tidyfeed.session import stage
+    from tidyfeed.sinks.stores import overwrite_csv, read_csv_store, read_table_store, write_table
 
     spark = files.sparkSession
-    grades = cache_or_build(spark, grades_path, lambda: file_routes(files))
     todo = files if held is None else skip_fetched(files, held, "url")
-    todo = todo.join(grades.select("file_id"), "file_id", "left_semi")
-    overwrite_csv(assay_rows(todo, "crude", CRUDE_MEASURES), crude_path)
-    overwrite_csv(assay_rows(todo, "condensate", CONDENSATE_MEASURES), condensate_path)
-    return grades
+    routes = stage(file_routes(todo), "assay-routes")
+    known = read_table_store(spark, grades_path, schema=routes.schema)
+    grades = known.join(routes, "file_id", "left_anti").unionByName(routes)
+    write_table(grades, grades_path, mode="replace")
+    for route, measures, path in (("crude", CRUDE_MEASURES, crude_path), ("condensate", CONDENSATE_MEASURES, condensate_path)):
+        rows = assay_rows(todo, route, measures)
+        kept = read_csv_store(spark, path, rows.schema).join(routes.select("code").distinct(), "code", "left_anti")
+        overwrite_csv(kept.unionByName(rows), path)
+    return read_table_store(spark, grades_path, schema=routes.schema)

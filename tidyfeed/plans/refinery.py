@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidyfeed.functions.numbers import to_number
 from tidyfeed.functions.text import split_label_unit
 from tidyfeed.operators.arrays import explode_array
-from tidyfeed.sources.csvtext import csv_fields, field_named, nonblank_lines
+from tidyfeed.sources.csvtext import csv_fields, csv_records, field_named
 from tidyfeed.tables import read_table
 
 # The facility columns of the sheet and their output names.
@@ -30,7 +30,7 @@ OUTPUT_COLUMNS = list(FACILITY_COLUMNS) + ["refining_type", "capacity", "unit"]
 
 def capacity(files: DataFrame) -> DataFrame:
     """One row per facility and capacity column, nulls kept (18 rows per facility)."""
-    sheets = files.where(F.col("kind") == "refineries").select("file_id", nonblank_lines(F.col("text")).alias("_l"))
+    sheets = files.where(F.col("kind") == "refineries").select("file_id", csv_records(F.col("text")).alias("_l"))
     sheets = sheets.select(
         csv_fields(F.get("_l", 0)).alias("_h"), F.slice("_l", 2, F.greatest(F.size("_l") - 1, F.lit(0))).alias("_recs")
     )

@@ -1,6 +1,6 @@
 """CSV held as text in a column (a landed file per row), parsed with native expressions.
 
-A file's text splits into lines at LF, CR LF or CR; each record splits into fields
+A file's text splits into records at LF, CR LF or CR outside double quotes; each record splits into fields
 at commas outside double quotes, and ``""`` inside quotes is a literal quote. This
 keeps a varying header per file (each file names its own columns) and counts fields
 exactly, so over-long and short records can be told apart.
@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# Every quantifier is possessive, so long fields need no stack.
+_QUOTED = r'"(?:[^"]++|"")*+"?'
+_FIELD = rf",((?:{_QUOTED})?[^,]*+)"
+_RECORD = rf"(?:(?:{_QUOTED})?[^,\r\n]*+)(?:,(?:{_QUOTED})?[^,\r\n]*+)*+"
 
 
 def text_lines(text: Column) -> Column:
@@ -24,13 +27,19 @@ def nonblank_lines(text: Column) -> Column:
     return F.filter(text_lines(text), lambda l: ~l.rlike(r"^(?U)\s*$"))
 
 
+def csv_records(text: Column) -> Column:
+    """Records of a CSV text that hold something other than white space; quoted fields may hold line breaks."""
+    return F.filter(F.regexp_extract_all(text, F.lit(_RECORD), F.lit(0)), lambda r: r.rlike(r"(?U)\S"))
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of one CSV record, unquoted; an empty field is ''."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), F.lit(1))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
 
     def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        return F.when(quoted, F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+        inside = F.replace(F.regexp_extract(f, r'(?s)^"((?:[^"]++|"")*+)', 1), F.lit('""'), F.lit('"'))
+        after = F.regexp_extract(f, rf"(?s)^{_QUOTED}(.*)$", 1)
+        return F.when(f.startswith('"'), F.concat(inside, after)).otherwise(f)
 
     return F.transform(raw, unquote)
 

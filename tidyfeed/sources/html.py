@@ -27,10 +27,12 @@ _ROW = r"(?is)<tr\b[^>]*>(.*?)(?=</tr\s*>|<tr\b|</t(?:head|body|foot)\s*>|\z)"
 _CELL = r"(?is)<t[dh]\b([^>]*)>(.*?)(?=</t[dh]\s*>|<t[dh]\b|\z)"
 _COLSPAN = r"(?is)(?<![\w-])colspan\s*=\s*[\"']?\s*([0-9]+)"
 _MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
-_ANCHOR = r"(?is)<a\b[^>]*>.*?(?:</a\s*>|(?=<a\b)|\z)"
-_ANCHOR_OPEN = r"(?is)^<a\b[^>]*>"
+# Attributes of a tag up to its end; a ``>`` inside a quoted value belongs to the value.
+_ATTRIBUTES = r"(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+"
+_ATTRIBUTE = r"(?is)(?<![\w-])([\w-]+)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)"
+_ANCHOR = rf"(?is)<a\b{_ATTRIBUTES}>.*?(?:</a\s*>|(?=<a\b)|\z)"
+_ANCHOR_OPEN = rf"(?is)^<a\b{_ATTRIBUTES}>"
 _ANCHOR_CLOSE = r"(?is)</a\s*>$"
-_HREF = r"(?is)^<a\b[^>]*?(?<![\w-])href\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)"
 _OPTION = r"(?is)<option\b[^>]*>.*?(?=</option\s*>|<option\b|</select\b|\z)"
 _OPTION_OPEN = r"(?is)^<option\b[^>]*>"
 _VALUE = r"(?is)^<option\b[^>]*?(?<![\w-])value\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)"
@@ -195,7 +197,10 @@ def page_links(html: Column | str) -> Column:
     anchors = F.regexp_extract_all(_col(html), F.lit(_ANCHOR), F.lit(0))
 
     def link(a: Column) -> Column:
-        raw = F.nullif(F.regexp_extract(a, _HREF, 1), F.lit(""))
+        tag = F.regexp_extract(a, _ANCHOR_OPEN, 0)
+        names = F.transform(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), F.lit(1)), F.lower)
+        place = F.array_position(names, "href").cast("int") - 1
+        raw = F.when(place >= 0, F.get(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), F.lit(2)), place))
         inner = F.regexp_replace(F.regexp_replace(a, _ANCHOR_OPEN, ""), _ANCHOR_CLOSE, "")
         return F.struct(_unquote(raw).alias("href"), fragment_text(inner).alias("text"), a.alias("markup"))
 
@@ -209,7 +214,7 @@ def select_options(html: Column | str, select_id: str | None = None) -> Column:
     if select_id is None:
         scope = html
     else:
-        pattern = rf"(?is)<select\b[^>]*?(?<![\w-])id\s*=\s*[\"']?{select_id}[\"']?[^>]*>(.*?)(?=</select\s*>|<select\b|\z)"
+        pattern = rf"(?is)<select\b[^>]*?(?<![\w-])id\s*=\s*(?:\"{select_id}\"|'{select_id}'|{select_id}(?=[\s>]))[^>]*>(.*?)(?=</select\s*>|<select\b|\z)"
         scope = F.regexp_extract(html, pattern, 1)
     opts = F.regexp_extract_all(scope, F.lit(_OPTION), F.lit(0))
 

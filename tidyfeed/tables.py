@@ -45,10 +45,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed table as a stream: every file of it that lands becomes new input.
 
-    The folder is watched with a file-name filter, so a table may be a single file or
-    a set of ``name*.parquet`` parts arriving over time.
+    A table may be a single file, a folder of part files, or a set of ``name*.parquet``
+    parts arriving over time. It is an error if none is there yet.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    pattern = f"{tables_dir.rstrip('/')}/{name}*.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path):
+        raise FileNotFoundError(pattern)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(pattern)
