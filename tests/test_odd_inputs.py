@@ -6,10 +6,12 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from tidyfeed.plans import assays, futures
-from tidyfeed.sinks.stores import overwrite_csv, read_csv_store, read_table_store, write_table
+from tidyfeed.operators.heavy_hitters import frequent_terms
+from tidyfeed.operators.incremental import new_rows
+from tidyfeed.plans import assays, fuel, futures
+from tidyfeed.sinks.stores import append_csv, overwrite_csv, read_csv_store, read_table_store, write_table
 from tidyfeed.sources.csvtext import csv_fields, csv_records
-from tidyfeed.sources.html import page_links, select_options
+from tidyfeed.sources.html import html_tables, page_links, row_cells, select_options
 from tidyfeed.tables import read_table, read_table_stream
 
 TEXTS = [
@@ -83,7 +85,7 @@ def test_a_failed_replace_leaves_the_old_rows(spark, tmp_path):
 def test_new_grades_join_the_assay_snapshots(spark, tmp_path):
     def files(*codes):
         rows = [(i, "assay", f"https://assays.example/{code}.CSV", f"Sample Date,Salt (ptb)\n2019-01-0{i + 1},{i}\n") for i, code in enumerate(codes)]
-        return spark.createDataFrame(rows, "file_id bigint, kind string, url string, text string")
+        return spark.createDataFrame(rows, "file_id bigint, kind string, url string, text string").withColumn("fetched_at", F.lit("2020-01-01").cast("timestamp_ntz"))
 
     paths = [str(tmp_path / name) for name in ("grades", "crude", "condensate")]
     schema = assays.assay_rows(files("AA"), "crude", assays.CRUDE_MEASURES).schema
@@ -92,6 +94,71 @@ def test_new_grades_join_the_assay_snapshots(spark, tmp_path):
     assert held() == ["AA"]
     assays.load_assays(files("AA", "BB"), *paths)
     assert held() == ["AA", "BB"]
-    grades = assays.load_assays(files("AA", "BB"), *paths, held=files("AA"))
+    grades = assays.load_assays(files("BB"), *paths)
     assert held() == ["AA", "BB"]
     assert grades.count() == 2
+
+
+def test_csv_stores_keep_any_text(spark, tmp_path):
+    texts = ["Saint\nJohn", "a\r\nb", "\\N", "\\n", "\\", 'say "\\"', '"', "", None, " x ", "\\sN,\\\\"]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "id int, text string")
+    for _ in range(2):
+        append_csv(rows, str(tmp_path / "sheet"), dedupe=True)
+    back = read_csv_store(spark, str(tmp_path / "sheet"), rows.schema).orderBy("id").collect()
+    assert [row.text for row in back] == texts
+
+
+def test_a_stored_column_missing_from_the_batch_is_an_error(spark):
+    batch = spark.createDataFrame([(1,)], "id int")
+    with pytest.raises(ValueError, match="grade"):
+        new_rows(batch, batch.withColumn("grade", F.lit("a")), ["id"])
+
+
+def test_html_names_comments_and_wide_cells(spark):
+    page = "<!-- <table><tr><td>old</td></tr></table> --><table><tr><td colspan=1500>a&comma;&amp;#39;b&nosuch;</td></tr></table>"
+    tables = spark.createDataFrame([(page,)], "html string").select(html_tables("html").alias("t"))
+    cells = tables.select(F.size("t").alias("n"), row_cells(F.col("t")[0]).alias("cells")).first()
+    assert cells.n == 1
+    assert cells.cells == ["a,&#39;b&nosuch;"] * 1500
+
+
+@pytest.mark.parametrize("repeats", [lambda i: 3, lambda i: 4000 // (i + 1) + 1])
+def test_frequent_terms_of_even_and_uneven_vocabularies(spark, repeats):
+    counts = {f"term{i:04d}": repeats(i) for i in range(1000)}
+    words = spark.createDataFrame(list(counts.items()), "term string, n int").select("term", F.explode(F.sequence(F.lit(1), "n"))).select("term")
+    top = sorted(counts.items(), key=lambda item: (-item[1], item[0]))
+    for k, buckets in ((100, 64), (100, 1 << 16), (2000, 64)):
+        assert sorted(map(tuple, frequent_terms(words, k, buckets).collect())) == sorted(top[:k])
+
+
+def test_the_fuel_job_refreshes_only_the_latest_year(spark, tmp_path):
+    # A made-up site: one price per report, raised between the runs; one product is never there.
+    def site(price):
+        def answer(url, timeout):
+            if "diesel" in url:
+                return 404, b""
+            cells = "<tr><td>City</td><td>1/2</td></tr>"
+            return 200, f"<table>{'<tr><td>-</td></tr>' * 2}{cells}<tr><td>Here</td><td>{price}</td></tr></table>".encode()
+
+        return answer
+
+    markets = spark.createDataFrame([("east",)], "market string")
+    run = lambda price: fuel.run_fuel_job(markets, str(tmp_path / "fuel"), 2017, "2018-12-31", pause=0.0, requests_per_host=4, opener=site(price)).toPandas()
+    first, second, third = run(1.5), run(2.5), run(2.5)
+    assert len(first) == 72 and len(second) == len(third) == 36
+    assert (first.status == 404).sum() == 18 and first[first.status == 404].added.sum() == 0
+    assert first.added.sum() > 0 and second.added.sum() == first.added.sum() // 2 and third.added.sum() == 0
+    stored = fuel.stored_prices(spark, str(tmp_path / "fuel"))
+    assert {(row.year, row.price) for row in stored.collect() if row.price} == {(2017, 1.5), (2018, 1.5), (2018, 2.5)}
+
+
+def test_a_repaired_fuel_store_stays_as_it_is(spark, data_dir, tmp_path):
+    pages, store = (read_table(spark, f"{data_dir}/sf0.001", name) for name in ("fuel_pages", "fuel_store"))
+    path = str(tmp_path / "fuel")
+    write_table(store, path, partition_by=["year"])
+    assert fuel.repair_fuel_store(pages, path).count() > 0
+    repaired = fuel.stored_prices(spark, path)
+    assert repaired.count() == repaired.distinct().count()
+    assert store.select("url").distinct().exceptAll(repaired.select("url").distinct()).count() == 0
+    assert fuel.price_revisions(pages, repaired).count() == 0
+    assert fuel.repair_fuel_store(pages, path).count() == 0

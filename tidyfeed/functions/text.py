@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ WHITESPACE = "".join(
     + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
 
-# Named character references: the HTML 4 set from the standard library, plus apos.
-NAMED_ENTITIES = {**{name: chr(cp) for name, cp in name2codepoint.items()}, "apos": "'"}
+# Named character references of HTML 5 that end in a semicolon, from the standard library.
+NAMED_ENTITIES = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
 
 
 def _col(c: Column | str) -> Column:
@@ -42,7 +42,8 @@ def decode_entities(c: Column | str) -> Column:
     as it is, without any work.
     """
     c = _col(c)
-    names = F.create_map(*[F.lit(x) for kv in NAMED_ENTITIES.items() for x in kv])
+    # One text that Spark folds into one constant map; thousands of single literals would slow planning down.
+    names = F.str_to_map(F.lit("\x01".join(map("\x02".join, NAMED_ENTITIES.items()))), F.lit("\x01"), F.lit("\x02"))
     parts = F.split(c, "&")
 
     def piece(p: Column) -> Column:

@@ -1,70 +1,31 @@
-"""Frequent terms with bounded memory: per-partition Space-Saving summaries, then an
-exact recount of a bounded candidate set.
+"""The most frequent terms of a corpus without counting every term.
 
-Each task keeps at most ``capacity`` counters (weighted Space-Saving over the
-partition's term counts), so memory per task does not grow with the vocabulary.
-The summaries give every term an upper bound on its count. The ``candidates`` terms
-with the largest bounds are broadcast (their number is fixed) and counted exactly.
-The result is certified: if no term outside the candidates can reach 1.01 times the
-k-th exact count, the top k reported are exact; otherwise the exact aggregation runs
-instead, so the error bound always holds.
+Terms are first counted by hash bucket. The number of buckets is fixed, so these counts stay small however
+large the vocabulary is. A bucket's total is never below the count of a term in it. The k-th largest exact count
+among the terms of the k largest buckets is therefore a floor: a term of the top k must lie in a bucket
+that reaches it, and only the terms of those buckets are counted one by one.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "term string, count long, floor long, part long"
-
-
-def _space_saving(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        for pdf in batches:
-            for term, w in pdf["term"].value_counts().items():
-                if term in counters:
-                    counters[term] += int(w)
-                elif len(counters) < capacity:
-                    counters[term] = int(w)
-                else:
-                    low = min(counters, key=counters.get)
-                    counters[term] = counters.pop(low) + int(w)
-        floor = min(counters.values()) if len(counters) >= capacity else 0
-        part = uuid.uuid4().int >> 65
-        yield pd.DataFrame(
-            {"term": list(counters), "count": list(counters.values()), "floor": [floor] * len(counters), "part": [part] * len(counters)}
-        )
+BUCKETS = 1 << 16
 
-    return summarize
 
-
-def frequent_terms(words: DataFrame, k: int = 100, capacity: int = 2000, candidates: int = 1000) -> DataFrame:
+def frequent_terms(words: DataFrame, k: int = 100, buckets: int = BUCKETS) -> DataFrame:
     """``(term, n)`` for the ``k`` most frequent terms of a one-column ``term`` table.
 
-    Counts are exact for every reported term; ties are broken by term.
+    All counts are exact; ties are broken by term.
     """
-    from tidyfeed.session import stage
+    placed = words.select("term", F.pmod(F.xxhash64("term"), F.lit(buckets)).alias("bucket"))
+    sizes = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+
+    def top(chosen: DataFrame) -> DataFrame:
+        # At most one row per bucket is broadcast.
+        kept = placed.join(F.broadcast(chosen.select("bucket")), "bucket", "left_semi")
+        return kept.groupBy("term").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("term")).limit(k)
 
-    # Both summaries and the candidates' exact counts are small; staging them keeps the
-    # corpus from being read again by every bound computed below.
-    summaries = stage(words.select("term").mapInPandas(_space_saving(capacity), SUMMARY_SCHEMA), "term-summaries")
-    total_floor = summaries.groupBy("part").agg(F.max("floor").alias("floor")).agg(F.sum("floor")).first()[0] or 0
-    # Upper bound of a term: its counters where it was kept, the partition floor elsewhere.
-    bounds = summaries.groupBy("term").agg((F.sum("count") - F.sum("floor") + F.lit(total_floor)).alias("bound"))
-    top = bounds.orderBy(F.desc("bound"), F.asc("term")).limit(candidates)
-    exact = words.join(F.broadcast(top.select("term")), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    best = stage(exact.orderBy(F.desc("n"), F.asc("term")).limit(k), "term-candidates")
-    found, kth = best.agg(F.count(F.lit(1)), F.min("n")).first()
-    # Anything outside the candidates is bounded by the smallest candidate bound, or by
-    # the floors alone when fewer terms than candidates were kept.
-    n_top, lowest = top.agg(F.count(F.lit(1)), F.min("bound")).first()
-    outside = lowest if n_top >= candidates else total_floor
-    if found >= k and outside <= 1.01 * kth:
-        return best.select("term", F.col("n").cast("long").alias("n"))
-    exact_all = words.groupBy("term").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("term")).limit(k)
-    return exact_all.select("term", F.col("n").cast("long").alias("n"))
+    floor = top(sizes.orderBy(F.desc("size"), F.asc("bucket")).limit(k)).select(F.min("n")).scalar()
+    return top(sizes.where(F.col("size") >= floor))

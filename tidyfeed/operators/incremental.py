@@ -44,7 +44,7 @@ def new_rows(
     """Batch rows with no equal row in the store, compared on ``cols`` (default: all shared columns).
 
     Null matches null and text compares exactly. Columns only the batch has pass
-    through. Every copy of a new row is kept.
+    through; a column that only the store has is an error. Every copy of a new row is kept.
 
     With ``order`` (for example ``["fetched_at", "page_id"]``) the batch is a sequence
     of loads: a row also counts as held when an earlier load (by ``order``) already
@@ -67,7 +67,7 @@ def new_rows(
         cols = list(cols) if cols is not None else list(batch.columns)
     else:
         cols = list(cols) if cols is not None else [c for c in batch.columns if c in stored.columns]
-        stored = align_types(stored.select(*[c for c in stored.columns if c in cols]), batch, cols)
+        stored = align_types(stored, batch).select(*cols)
         if prune_on:
             keys = batch.select(*prune_on).distinct()
             stored = stored.join(keys, _null_safe_keys(stored, keys, prune_on), "left_semi")

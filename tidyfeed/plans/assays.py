@@ -14,6 +14,9 @@ from tidyfeed.functions.dates import iso_date
 from tidyfeed.functions.text import url_basename
 from tidyfeed.operators.arrays import explode_array
 from tidyfeed.operators.clean import route_rows
+from tidyfeed.operators.incremental import skip_fetched
+from tidyfeed.session import stage
+from tidyfeed.sinks.stores import overwrite_csv, read_csv_store, read_table_store, write_table
 from tidyfeed.sources.csvtext import csv_fields, csv_records, field_named
 from tidyfeed.tables import read_table
 
@@ -78,25 +81,23 @@ def condensate_assays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assay_rows(read_table(spark, tables_dir, "landed_files"), "condensate", CONDENSATE_MEASURES)
 
 
-def load_assays(files: DataFrame, grades_path: str, crude_path: str, condensate_path: str,
-                held: DataFrame | None = None) -> DataFrame:
-    """The assay job: parse the grade files not yet ``held`` (by url) and bring both snapshots up to date.
+def load_assays(files: DataFrame, grades_path: str, crude_path: str, condensate_path: str) -> DataFrame:
+    """The assay job: add the grades that the saved grade list lacks to the crude and condensate snapshots.
 
-    A snapshot keeps the rows of every grade it has and takes those of new or newly fetched grades; the saved
-    grade list grows in the same way. A file that does not parse gives no rows and does not stop the others.
+    Of several files of one new grade, the earliest fetched counts. A grade once loaded is held, even if
+    its file gave no rows. The grade list is written last, so a run that stopped midway is simply run again.
     Returns the grade list."""
-    from tidyfeed.operators.incremental import skip_fetched
-    from tidyfeed.session import stage
-    from tidyfeed.sinks.stores import overwrite_csv, read_csv_store, read_table_store, write_table
-
     spark = files.sparkSession
-    todo = files if held is None else skip_fetched(files, held, "url")
-    routes = stage(file_routes(todo), "assay-routes")
-    known = read_table_store(spark, grades_path, schema=routes.schema)
-    grades = known.join(routes, "file_id", "left_anti").unionByName(routes)
-    write_table(grades, grades_path, mode="replace")
+    offered = file_routes(files, "fetched_at")
+    known = read_table_store(spark, grades_path, schema=offered.select("file_id", "code", "route").schema)
+    fresh = skip_fetched(offered, known, "code").groupBy("code", "route").agg(F.min(F.struct("fetched_at", "file_id")).alias("_f"))
+    routes = stage(fresh.select("_f.file_id", "code", "route"), "assay-routes")
+    if routes.isEmpty():
+        return known
+    todo = files.join(routes.select("file_id"), "file_id", "left_semi")
     for route, measures, path in (("crude", CRUDE_MEASURES, crude_path), ("condensate", CONDENSATE_MEASURES, condensate_path)):
         rows = assay_rows(todo, route, measures)
         kept = read_csv_store(spark, path, rows.schema).join(routes.select("code").distinct(), "code", "left_anti")
         overwrite_csv(kept.unionByName(rows), path)
+    write_table(routes, grades_path)
     return read_table_store(spark, grades_path, schema=routes.schema)

@@ -24,6 +24,8 @@ from tidyfeed.operators.arrays import explode_array
 from tidyfeed.session import spread, stage
 from tidyfeed.operators.incremental import high_watermark, new_rows, skip_fetched
 from tidyfeed.operators.manifest import fill_template, param_grid
+from tidyfeed.sinks.stores import append_csv, empty_frame, path_exists, read_csv_store, write_table
+from tidyfeed.sources.fetch import Opener, fetch_manifest
 from tidyfeed.sources.html import grid_cells, headed_grid, with_grid
 from tidyfeed.tables import read_table
 
@@ -57,9 +59,10 @@ def header_row(year: Column) -> Column:
     return F.when(year.isin(2015, 2016), F.lit(0)).otherwise(F.lit(2))
 
 
-def successful(pages: DataFrame) -> DataFrame:
-    """Status-200 fetches, spread over the cores before their pages are parsed."""
-    return spread(pages.where(F.col("status") == 200))
+def successful(pages: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """Status-200 fetches, spread over the cores before their pages are parsed; with ``chosen``, only its page ids."""
+    fetched = spread(pages.where(F.col("status") == 200))
+    return fetched if chosen is None else fetched.join(chosen.select("page_id"), "page_id", "left_semi")
 
 
 # ---------------------------------------------------------------- manifest
@@ -146,10 +149,10 @@ def fuel_fetch_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- extraction
 
 
-def page_tables(pages: DataFrame) -> DataFrame:
+def page_tables(pages: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Successful pages with the heading and body rows of their first table."""
     header, body = headed_grid(F.col("_grid"), header_row(F.col("year")))
-    return with_grid(successful(pages)).select(
+    return with_grid(successful(pages, chosen)).select(
         "page_id", "url", "fetched_at", "year", "product", "report", "frequency", header.alias("header"), body.alias("body")
     )
 
@@ -164,15 +167,16 @@ def fuel_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells(read_table(spark, tables_dir, "fuel_pages"))
 
 
-def long_form(pages: DataFrame) -> DataFrame:
+def long_form(pages: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Clean, melt and type every successful page into ``(page_id, fetched_at, *STORE_COLUMNS)``.
 
     Per page: the ``Average`` column, repeated heading rows and the legend row go. For
     retail daily and weekly reports, rows with every cell null and then columns empty
     in that page go too. Wholesale daily reports have dates as rows; their pairs with
     a null date or price cell are dropped. Everything else keeps its null prices.
+    With ``chosen``, only pages with its ``page_id`` values are parsed.
     """
-    t = page_tables(pages)
+    t = page_tables(pages, chosen)
     hdr, body = F.col("header"), F.col("body")
     label_header = F.get(hdr, 0)
     width = F.size(hdr)
@@ -298,6 +302,17 @@ def fuel_load_plan(spark: SparkSession, tables_dir: str, first_year: int = 2012,
     return load_plan(read_table(spark, tables_dir, "fuel_store"), first_year, as_of)
 
 
+def planned_reports(manifest: DataFrame, plan: DataFrame) -> DataFrame:
+    """The manifest's reports in the years of a one-row load plan."""
+    first, last = (plan.select(name).scalar() for name in ("first_year", "last_year"))
+    return manifest.where(F.col("year").between(first, last))
+
+
+def fuel_refresh_plan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports that the next run of the fuel job requests."""
+    return planned_reports(fuel_report_manifest(spark, tables_dir), fuel_load_plan(spark, tables_dir))
+
+
 def fuel_store_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows held more than once (all eight columns equal, null matching null)."""
     store = read_table(spark, tables_dir, "fuel_store")
@@ -305,6 +320,43 @@ def fuel_store_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.where(F.col("copies") > 1)
 
 
+def _of_urls(store: DataFrame, reports: DataFrame, how: str) -> DataFrame:
+    """Stored rows whose url is (``left_semi``) or is not (``left_anti``) among ``reports``; null matches null."""
+    return store.join(reports.select(F.col("url").alias("_url")), F.col("url").eqNullSafe(F.col("_url")), how)
+
+
+def repaired_store(pages: DataFrame, store: DataFrame) -> DataFrame:
+    """The store with every report's rows replaced by those of its latest fetch, and equal rows kept once.
+
+    A report whose latest fetch gives no rows keeps its stored ones."""
+    current = stage(long_form(pages, latest_fetches(pages)).select(*STORE_COLUMNS), "fuel-current")
+    kept = _of_urls(store, current.select("url").distinct(), "left_anti")
+    return kept.select(*STORE_COLUMNS).unionByName(current).distinct()
+
+
+def fuel_store_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fuel store after a repair from all fetched pages."""
+    return repaired_store(read_table(spark, tables_dir, "fuel_pages"), read_table(spark, tables_dir, "fuel_store"))
+
+
+def repair_fuel_store(pages: DataFrame, store_path: str) -> DataFrame:
+    """Repair a stored table in place; returns ``url, removed, added`` for every report whose rows changed.
+
+    The repaired rows are complete before the old ones go."""
+    stored = stored_prices(pages.sparkSession, store_path)
+    repaired = stage(repaired_store(pages, stored), "fuel-repaired")
+    sides = stored.select(*STORE_COLUMNS, F.lit(1).alias("_before"), F.lit(0).alias("_after")).unionByName(
+        repaired.select(*STORE_COLUMNS, F.lit(0).alias("_before"), F.lit(1).alias("_after"))
+    )
+    change = sides.groupBy(*STORE_COLUMNS).agg((F.sum("_after") - F.sum("_before")).alias("_n"))
+    counts = change.where(F.col("_n") != 0).groupBy("url").agg(
+        F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("removed"), F.sum(F.greatest(F.col("_n"), F.lit(0))).alias("added")
+    )
+    counts = stage(counts, "fuel-repair-counts")
+    write_table(repaired, store_path, mode="replace", partition_by=["year"])
+    return counts
+
+
 def price_revisions(pages: DataFrame, store: DataFrame) -> DataFrame:
     """Keys whose latest fetched prices differ from the stored ones (distinct, non-null, sorted).
 
@@ -312,9 +364,9 @@ def price_revisions(pages: DataFrame, store: DataFrame) -> DataFrame:
     repeated rows do not travel and a list only grows with distinct prices.
     """
     key = ["region", "price_date", "product", "report", "frequency", "url"]
-    latest = latest_fetches(pages).select("page_id")
-    fetched = long_form(pages).join(latest, "page_id", "left_semi").select(*key, "price", F.lit(False).alias("_stored"))
-    held = store.select(*key, "price", F.lit(True).alias("_stored"))
+    latest = latest_fetches(pages)
+    fetched = long_form(pages, latest).select(*key, "price", F.lit(False).alias("_stored"))
+    held = _of_urls(store, latest, "left_semi").select(*key, "price", F.lit(True).alias("_stored"))
     both = fetched.unionByName(held).where(F.col("region").isNotNull() & F.col("price_date").isNotNull())
     g = both.groupBy(*key).agg(
         F.array_sort(F.collect_set(F.when(F.col("_stored"), F.col("price")))).alias("stored_prices"),
@@ -333,38 +385,85 @@ def fuel_price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_revisions(pages, store)
 
 
+def stored_prices(spark: SparkSession, store_path: str) -> DataFrame:
+    """The fuel store, kept in one folder per year; a missing store has no rows."""
+    if not path_exists(spark, store_path):
+        return empty_frame(spark, STORE_SCHEMA)
+    stored = spark.read.parquet(store_path)
+    return stored.withColumn("year", F.col("year").cast("int"))
+
+
+def _append_prices(added: DataFrame, store_path: str) -> None:
+    """Append staged rows to the store; nothing is written when there are none."""
+    if not added.isEmpty():
+        added.select(*STORE_COLUMNS).write.mode("append").partitionBy("year").parquet(store_path)
+
+
+def _row_counts(reports: DataFrame, rows: DataFrame, added: DataFrame) -> DataFrame:
+    """``reports`` with the rows extracted from each page, how many were stored already and how many were added."""
+    counted = lambda df, name: df.groupBy("page_id").agg(F.count(F.lit(1)).alias(name))
+    out = reports.join(counted(rows, "_e"), "page_id", "left").join(counted(added, "_a"), "page_id", "left")
+    e, a = (F.coalesce(F.col(name), F.lit(0)).cast("long") for name in ("_e", "_a"))
+    return out.select(*reports.columns, e.alias("extracted"), (e - a).alias("already_stored"), a.alias("added"))
+
+
 def load_fuel_prices(pages: DataFrame, store_path: str, fmt: str = "parquet") -> DataFrame:
-    """The recurring fuel job against a stored table: append the new rows, return the counts.
-
-    The store is created (typed, empty) when absent. Parsed rows and the rows to add
-    are staged under the checkpoint folder before anything is appended, so the
-    comparison never reads the store while it is being written, and a lost executor
-    re-reads staged files instead of re-parsing pages. Stored rows are never
-    rewritten; nothing is written when no row is new. Returns, per successful fetch,
-    the rows extracted, already stored and added.
-    """
-    from tidyfeed.sinks.stores import append_csv, create_table, path_exists, read_csv_store, read_table_store
+    """Append the new rows of landed pages to a store, fetch by fetch in load order.
 
+    Parsed rows and the rows to add are staged under the checkpoint folder before
+    anything is appended, so the comparison never reads the store while it is being
+    written, and a lost executor re-reads staged files instead of re-parsing pages.
+    Stored rows are never rewritten; nothing is written when no row is new. Returns,
+    per successful fetch, the rows extracted, already stored and added.
+    """
     spark = pages.sparkSession
-    if fmt == "csv":
-        stored = read_csv_store(spark, store_path, STORE_SCHEMA)
-    else:
-        if not path_exists(spark, store_path):
-            create_table(spark, store_path, STORE_SCHEMA)
-        stored = read_table_store(spark, store_path)
+    stored = read_csv_store(spark, store_path, STORE_SCHEMA) if fmt == "csv" else stored_prices(spark, store_path)
     rows = stage(long_form(pages), "fuel-long-form")
-    added = stage(new_rows(rows, stored, STORE_COLUMNS, order=FETCH_ORDER, prune_on=PRUNE_ON), "fuel-added")
-    if not added.isEmpty():
-        if fmt == "csv":
-            append_csv(added.select(*STORE_COLUMNS), store_path)
-        else:
-            added.select(*STORE_COLUMNS).write.mode("append").parquet(store_path)
-    extracted = rows.groupBy("page_id").agg(F.count(F.lit(1)).alias("extracted"))
-    n_added = added.groupBy("page_id").agg(F.count(F.lit(1)).alias("added"))
-    out = successful(pages).select("page_id", "url").join(extracted, "page_id", "left").join(n_added, "page_id", "left")
-    e = F.coalesce(F.col("extracted"), F.lit(0)).cast("long")
-    a = F.coalesce(F.col("added"), F.lit(0)).cast("long")
-    return out.select("page_id", "url", e.alias("extracted"), (e - a).alias("already_stored"), a.alias("added"))
+    added = stage(new_rows(rows, _of_years(stored, rows), STORE_COLUMNS, order=FETCH_ORDER, prune_on=PRUNE_ON), "fuel-added")
+    if fmt == "parquet":
+        _append_prices(added, store_path)
+    elif not added.isEmpty():
+        append_csv(added.select(*STORE_COLUMNS), store_path)
+    return _row_counts(successful(pages).select("page_id", "url"), rows, added)
+
+
+def _of_years(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stored rows between the first and the last year of ``rows``, or without a year; other years' folders stay unread."""
+    first, last = rows.agg(F.min("year"), F.max("year")).first()
+    return stored.where(F.col("year").isNull() | F.col("year").between(F.lit(first), F.lit(last)))
+
+
+def run_fuel_job(
+    markets: DataFrame,
+    store_path: str,
+    first_year: int = 2012,
+    as_of: str = "2019-12-31",
+    pause: float = 2.0,
+    requests_per_host: int = 1,
+    opener: Opener | None = None,
+) -> DataFrame:
+    """The whole fuel job: plan, list the reports, fetch them, parse their pages and append what is new.
+
+    An empty store gets every year; a filled one gets the latest year again, compared only with
+    what it holds of that year. Requests to one host wait ``pause`` seconds for each other, in as many lanes
+    as ``requests_per_host``. Returns one row per requested report: ``url, status, error`` and the rows
+    extracted, already stored and added. Failed requests stay in it.
+    """
+    spark = markets.sparkSession
+    stored = stored_prices(spark, store_path)
+    plan = load_plan(stored, first_year, as_of).first()
+    years = F.col("year").between(plan.first_year, plan.last_year)
+    reports = stage(report_manifest(markets, first_year, as_of).where(years), "fuel-reports")
+    requests = reports.select(F.col("url").alias("source_id"), "url")
+    fetched = stage(fetch_manifest(requests, pause, opener=opener, requests_per_host=requests_per_host), "fuel-fetched")
+    pages = fetched.join(reports, "url").select(
+        F.xxhash64("url").alias("page_id"), "url", "product", "report", "frequency", "year", "status", "error",
+        F.current_timestamp().cast("timestamp_ntz").alias("fetched_at"), F.decode("content", "UTF-8").alias("html"),
+    )
+    rows = stage(long_form(pages), "fuel-long-form")
+    added = stage(new_rows(rows, stored.where(years), STORE_COLUMNS, prune_on=PRUNE_ON) if plan.dedupe else rows, "fuel-added")
+    _append_prices(added, store_path)
+    return _row_counts(pages.select("page_id", "url", "status", "error"), rows, added).drop("page_id")
 
 
 def report_coverage(manifest: DataFrame, pages: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Fetching every url of a manifest on the executors, politely and without stopping on errors.
 
-Rows are spread by host, so all requests to one host run in one task, one after the
-other, with a pause between them, while different hosts are fetched in parallel.
+Rows are spread by host and lane. A lane's requests run in one task, one after the other, with a
+pause between them; different hosts are fetched in parallel. A host has one lane unless the
+caller allows more.
 Every url gives one payload row: status 200 carries the content; anything else,
 including a network error, is a row with the status (when there is one) and the
 error text, and the job goes on. Spark may run a task twice, so callers stage the
@@ -37,16 +38,19 @@ def fetch_manifest(
     timeout: float = 30.0,
     partitions: int | None = None,
     opener: Opener | None = None,
+    requests_per_host: int = 1,
 ) -> DataFrame:
     """One payload row per manifest row (``source_id``, ``url``).
 
-    ``pause`` seconds separate consecutive requests to the same host. ``partitions``
-    bounds how many hosts are fetched at once (default: the cluster's parallelism).
+    ``pause`` seconds separate consecutive requests of a host's lane; ``requests_per_host`` is the
+    number of its lanes. ``partitions`` bounds how many lanes are fetched at once (default: the
+    cluster's parallelism).
     """
     open_url = opener or url_open
     host = F.coalesce(F.nullif(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")), F.lit("local"))
     n = partitions or manifest.sparkSession.sparkContext.defaultParallelism
-    spread = manifest.select(F.col("source_id").cast("string"), "url", host.alias("host")).repartition(n, "host")
+    spread = manifest.select(F.col("source_id").cast("string"), "url", host.alias("host"))
+    spread = spread.repartition(n, "host", F.pmod(F.xxhash64("url"), F.lit(requests_per_host)))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last: dict[str, float] = {}

@@ -38,9 +38,7 @@ _OPTION_OPEN = r"(?is)^<option\b[^>]*>"
 _VALUE = r"(?is)^<option\b[^>]*?(?<![\w-])value\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)"
 _TIME = r"(?is)<time\b[^>]*>"
 _DATETIME = r"(?is)(?<![\w-])datetime\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)"
-
-# The HTML limit on how many columns one cell may span.
-MAX_COLSPAN = 1000
+_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 
 
 def _col(c: Column | str) -> Column:
@@ -65,8 +63,10 @@ def cell_text(fragment: Column) -> Column:
 
 
 def html_tables(html: Column | str) -> Column:
-    """Inner HTML of every ``<table>`` of the page, in order."""
-    return F.regexp_extract_all(_col(html), F.lit(_TABLE), F.lit(1))
+    """Inner HTML of every ``<table>`` of the page, in order; tables inside comments don't count."""
+    html = _col(html)
+    shown = F.when(F.instr(html, "<!--") > 0, F.regexp_replace(html, _COMMENT, "")).otherwise(html)
+    return F.regexp_extract_all(shown, F.lit(_TABLE), F.lit(1))
 
 
 def table_rows(table: Column) -> Column:
@@ -100,7 +100,7 @@ def row_cells(row: Column) -> Column:
         span = F.when(
             F.instr(F.lower(a), "colspan") > 0, F.regexp_extract(a, _COLSPAN, 1).try_cast("int")
         ).otherwise(F.lit(1))
-        span = F.least(F.greatest(F.coalesce(span, F.lit(1)), F.lit(1)), F.lit(MAX_COLSPAN))
+        span = F.greatest(F.coalesce(span, F.lit(1)), F.lit(1))
         return F.array_repeat(cell_text(cell.getField("c")), span)
 
     return F.flatten(F.transform(cells, expand))

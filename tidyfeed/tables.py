@@ -9,12 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Declared schemas of the landed tables the jobs read.
+# Declared schemas of the landed tables the jobs read. Stores keep their own, so that a column too many is noticed.
 SCHEMAS = {
     "fuel_pages": "page_id BIGINT, url STRING, market STRING, product STRING, report STRING, "
     "frequency STRING, year INT, fetched_at TIMESTAMP_NTZ, status INT, html STRING",
-    "fuel_store": "region STRING, price_date DATE, price DOUBLE, year INT, product STRING, "
-    "report STRING, frequency STRING, url STRING",
     "bulletin_pages": "page_id BIGINT, url STRING, fetched_at TIMESTAMP_NTZ, html STRING",
     "market_holidays": "holiday_date DATE, name STRING",
     "futures_pages": "page_id BIGINT, contract STRING, url STRING, fetched_at TIMESTAMP_NTZ, html STRING",
