@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidyfeed.operators.heavy_hitters import frequent_terms
 from tidyfeed.operators.incremental import new_rows
 from tidyfeed.plans import assays, fuel, futures
+from tidyfeed.sinks.payloads import store_payloads
 from tidyfeed.sinks.stores import append_csv, overwrite_csv, read_csv_store, read_table_store, write_table
 from tidyfeed.sources.csvtext import csv_fields, csv_records
 from tidyfeed.sources.html import html_tables, page_links, row_cells, select_options
@@ -162,3 +163,10 @@ def test_a_repaired_fuel_store_stays_as_it_is(spark, data_dir, tmp_path):
     assert store.select("url").distinct().exceptAll(repaired.select("url").distinct()).count() == 0
     assert fuel.price_revisions(pages, repaired).count() == 0
     assert fuel.repair_fuel_store(pages, path).count() == 0
+
+
+def test_payloads_with_the_longest_names_are_stored(spark, tmp_path):
+    name = "n" * 251 + ".txt"
+    rows = spark.createDataFrame([(name, "u", bytearray(b"text"))], "file_name string, url string, content binary")
+    assert [row.written for row in store_payloads(rows, str(tmp_path)).collect()] == [True]
+    assert (tmp_path / name).read_bytes() == b"text"

@@ -40,7 +40,7 @@ def store_payloads(payloads: DataFrame, folder: str) -> DataFrame:
                 if content is None or os.path.exists(dest):
                     written.append(False)
                     continue
-                tmp = os.path.join(target, f".{name}.{uuid.uuid4().hex}.part")
+                tmp = os.path.join(target, f".{uuid.uuid4().hex}.part")
                 with open(tmp, "wb") as fh:
                     fh.write(bytes(content))
                 os.replace(tmp, dest)
