@@ -4,7 +4,7 @@ A rank file lists byte strings with their merge ranks. It is serialised here str
 sentencepiece BPE model: every byte becomes one printable character, a piece's score is its
 negative rank, and normalisation is the identity. sentencepiece then merges the same pairs in
 the same order as any byte-level BPE encoder. Texts are first cut by the vocabulary's split
-pattern and each cut piece is encoded on its own; decoding looks ids up in the inverse table.
+pattern and each cut piece is encoded on its own, once per distinct word; decoding looks ids up in the inverse table.
 
 Null text encodes as empty text. Empty text has no ids. Columns named like an output column
 are replaced.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 import struct
 
 import pyarrow as pa
@@ -28,10 +29,13 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+# A word with the white space before it, or a text's last white space. No piece of the split pattern
+# reaches from a word into the next one. Python's white space has four control characters too many.
+WORD_PATTERN = r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|\s+"
 # One printable character per byte value.
 BYTE_CHARACTERS = {byte: chr(0x100 + byte) for byte in range(256)}
-# Pieces remembered per Python worker; the memory is dropped and refilled beyond this.
-REMEMBERED_PIECES = 400_000
+# Words remembered per Python worker; the memory is dropped and refilled beyond this.
+REMEMBERED_WORDS = 400_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -70,31 +74,37 @@ def serialise_model(tokens: list[bytes]) -> bytes:
     return b"".join(pieces) + unknown + _field(2, trainer) + _field(3, normalizer)
 
 
-class PieceIds(dict):
-    """Packed ids (little-endian unsigned 32-bit) of split pieces, encoded when first seen."""
+class PieceIds:
+    """Encodes texts to packed ids (little-endian unsigned 32-bit), remembering the ids of every word seen."""
 
     def __init__(self, tokens: list[bytes]) -> None:
         import regex
         import sentencepiece
 
+        self.words = re.compile(WORD_PATTERN).findall
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(tokens))
         self.whole = {token: struct.pack("<I", rank) for rank, token in enumerate(tokens)}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        pieces = self.split(text)
-        new = [piece for piece in set(pieces) if piece not in self]
+        words = self.words(text)
+        new = set(words).difference(self.known)
         if new:
-            if len(self) > REMEMBERED_PIECES:
-                self.clear()
-                new = list(set(pieces))
-            raw = [piece.encode() for piece in new]
-            rest = [i for i, piece in enumerate(raw) if piece not in self.whole]
-            self.update((piece, self.whole[r]) for piece, r in zip(new, raw) if r in self.whole)
-            mapped = [raw[i].decode("latin-1").translate(BYTE_CHARACTERS) for i in rest]
-            for i, ids in zip(rest, self.model.encode(mapped, num_threads=1) if rest else []):
-                self[new[i]] = struct.pack(f"<{len(ids)}I", *ids)
-        return b"".join(map(self.__getitem__, pieces))
+            if len(self.known) > REMEMBERED_WORDS:
+                self.known.clear()
+                new = set(words)
+            self._learn(list(new))
+        return b"".join(map(self.known.__getitem__, words))
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode every piece of the given words that isn't a token itself, all in one call."""
+        pieces = [[piece.encode() for piece in self.split(word)] for word in words]
+        rest = [piece for parts in pieces for piece in parts if piece not in self.whole]
+        mapped = [piece.decode("latin-1").translate(BYTE_CHARACTERS) for piece in rest]
+        found = iter(self.model.encode(mapped, num_threads=1) if mapped else [])
+        for word, parts in zip(words, pieces):
+            self.known[word] = b"".join(self.whole.get(piece) or struct.pack(f"<{len(ids := next(found))}I", *ids) for piece in parts)
 
 
 @functools.cache
