@@ -1,7 +1,9 @@
 """Inputs that real files and pages hold and the landed samples do not. All rows are made up for the tests."""
 
 import csv
+import hashlib
 import io
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +11,11 @@ from pyspark.sql import functions as F
 from tidyfeed.operators.heavy_hitters import frequent_terms
 from tidyfeed.operators.incremental import new_rows
 from tidyfeed.plans import assays, fuel, futures
-from tidyfeed.sinks.payloads import store_payloads
+from tidyfeed.sinks.payloads import scan_files, store_payloads
 from tidyfeed.sinks.stores import append_csv, overwrite_csv, read_csv_store, read_table_store, write_table
 from tidyfeed.sources.csvtext import csv_fields, csv_records
 from tidyfeed.sources.html import html_tables, page_links, row_cells, select_options
+from tidyfeed.sources.xlsx import sheet_grid
 from tidyfeed.tables import read_table, read_table_stream
 
 TEXTS = [
@@ -170,3 +173,33 @@ def test_payloads_with_the_longest_names_are_stored(spark, tmp_path):
     rows = spark.createDataFrame([(name, "u", bytearray(b"text"))], "file_name string, url string, content binary")
     assert [row.written for row in store_payloads(rows, str(tmp_path)).collect()] == [True]
     assert (tmp_path / name).read_bytes() == b"text"
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_every_regular_file_is_listed(spark, tmp_path, scheme):
+    names = ["a.txt", "empty", "_u.txt", ".h", "é b%20c.gz"]
+    rows = [(name, "u", bytearray(b"" if name == "empty" else name.encode())) for name in names] + [("failed", "u", None)]
+    payloads = spark.createDataFrame(rows, "file_name string, url string, content binary")
+    folder = f"{scheme}{tmp_path}/files"
+    assert store_payloads(payloads, folder).where("written").count() == len(names)
+    assert store_payloads(payloads, folder).where("written").count() == 0
+    (tmp_path / "files" / "below").mkdir()
+    want = {(name, len(content), hashlib.md5(content).hexdigest()) for name, _, content in rows[: len(names)]}
+    assert set(map(tuple, scan_files(spark, folder).collect())) == want
+
+
+def test_worksheet_cells_without_references_follow_each_other():
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    parts = {
+        "xl/workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{office}"><sheets><sheet name="S" sheetId="1" r:id="r1"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        '<Relationship Id="r1" Target="worksheets/s.xml"/></Relationships>',
+        "xl/worksheets/s.xml": f'<worksheet xmlns="{main}"><sheetData><row><c><v>1</v></c><c r="C1"><v>2</v></c><c><v>3</v></c></row>'
+        "<row><c><v>4</v></c></row></sheetData></worksheet>",
+    }
+    book = io.BytesIO()
+    with zipfile.ZipFile(book, "w") as archive:
+        for name, text in parts.items():
+            archive.writestr(name, text)
+    assert sheet_grid(book.getvalue(), "S") == [["1", None, "2", "3"], ["4"]]

@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PAYLOAD_SCHEMA = "source_id string, url string, host string, status int, content binary, error string"
+PAYLOAD_COLUMNS = ["source_id", "url", "host", "status", "content", "error"]
+# Payload bytes that a task gathers before it hands them on.
+HELD_BYTES = 32 << 20
 
 Opener = Callable[[str, float], tuple[int, bytes]]
 
@@ -55,7 +58,7 @@ def fetch_manifest(
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last: dict[str, float] = {}
         for pdf in batches:
-            out = {"source_id": [], "url": [], "host": [], "status": [], "content": [], "error": []}
+            rows, held = [], 0
             for sid, url, h in sorted(zip(pdf["source_id"], pdf["url"], pdf["host"]), key=lambda t: t[2]):
                 wait = last.get(h, 0.0) + pause - time.monotonic()
                 if wait > 0:
@@ -72,8 +75,12 @@ def fetch_manifest(
                 except Exception as exc:  # every failure becomes a row
                     error = f"{type(exc).__name__}: {exc}"
                 last[h] = time.monotonic()
-                for k, v in zip(out, (sid, url, h, status, content, error)):
-                    out[k].append(v)
-            yield pd.DataFrame(out)
+                rows.append((sid, url, h, status, content, error))
+                held += len(content or b"")
+                if held >= HELD_BYTES:
+                    yield pd.DataFrame(rows, columns=PAYLOAD_COLUMNS)
+                    rows, held = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=PAYLOAD_COLUMNS)
 
     return spread.mapInPandas(fetch, PAYLOAD_SCHEMA)

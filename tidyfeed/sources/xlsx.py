@@ -67,13 +67,15 @@ def sheet_grid(data: bytes, sheet: str) -> list[list[str | None]] | None:
     if "xl/sharedStrings.xml" in zf.namelist():
         shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{{{_NS['m']}}}si")]
     rows: dict[int, dict[int, str | None]] = {}
+    r_idx = -1
     for row in ET.fromstring(zf.read(part)).iter(f"{{{_NS['m']}}}row"):
-        r_idx = int(row.get("r")) - 1
+        # Rows and cells may leave out their reference; they then follow the one before.
+        r_idx = int(row.get("r", r_idx + 2)) - 1
         cells = rows.setdefault(r_idx, {})
+        place = -1
         for c in row.iter(f"{{{_NS['m']}}}c"):
             m = _REF.match(c.get("r", ""))
-            if not m:
-                continue
+            place = _column_index(m.group(1)) if m else place + 1
             kind = c.get("t")
             v = c.find("m:v", _NS)
             if kind == "s" and v is not None:
@@ -83,7 +85,7 @@ def sheet_grid(data: bytes, sheet: str) -> list[list[str | None]] | None:
                 value = _text(node) if node is not None else None
             else:
                 value = v.text if v is not None else None
-            cells[_column_index(m.group(1))] = value
+            cells[place] = value
     if not rows:
         return []
     grid = []
@@ -101,9 +103,10 @@ def workbook_grids(files: DataFrame, sheet: str, keep: list[str], content: str =
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = pdf[keep].copy()
-            out["_grid"] = [sheet_grid(bytes(b), sheet) if b is not None else None for b in pdf[content]]
-            yield out
+            for i, workbook in enumerate(pdf[content]):  # one at a time, as a grid can be far larger than its file
+                out = pdf[keep].iloc[i : i + 1].copy()
+                out["_grid"] = [sheet_grid(bytes(workbook), sheet) if workbook is not None else None]
+                yield out
 
     return files.select(*keep, content).mapInPandas(decode, schema)
 
