@@ -171,18 +171,20 @@ def fuel_long_form(page):
     return out
 
 
-def fuel_prices(pages, store_rows):
-    """Rows added fetch by fetch in (fetched_at, page_id) order."""
+def fuel_loads(pages, store_rows):
+    """``page, rows extracted, rows added`` of every fetch, in (fetched_at, page_id) order."""
     held = set(store_rows)
-    added = []
     for page in sorted(pages, key=lambda p: (p["fetched_at"], p["page_id"])):
-        if page["status"] != 200:
-            continue
-        rows = fuel_long_form(page)
-        new = [r for r in rows if r not in held]
-        added.extend(new)
-        held.update(new)
-    return added
+        if page["status"] == 200:
+            rows = fuel_long_form(page)
+            new = [r for r in rows if r not in held]
+            held.update(new)
+            yield page, rows, new
+
+
+def fuel_prices(pages, store_rows):
+    """Rows added by all fetches."""
+    return [row for _, _, new in fuel_loads(pages, store_rows) for row in new]
 
 
 def sections(text: str | None) -> list[str]:

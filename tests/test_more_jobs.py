@@ -154,6 +154,9 @@ def test_refinery_capacity(spark, tables):
                 v = r[i] if i < len(r) and r[i] != "" else None
                 expected.append((*base, label, bf.number(v), unit))
     assert bag(refinery.refinery_capacity(spark, tables).collect()) == bag(expected)
+    distilled = [row for row in expected if (row[0], row[6], row[7]) == ("Canada", "Refinery", "Atmospheric Distillation")]
+    assert distilled
+    assert bag(refinery.refinery_canada_distillation(spark, tables).collect()) == bag(distilled)
 
 
 def test_assays(spark, tables):

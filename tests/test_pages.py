@@ -73,6 +73,14 @@ def test_fuel_prices_match_sequential_loads(spark, tables):
     assert multiset(got) == multiset(expected)
 
 
+def test_load_counts_match_sequential_loads(spark, sf001):
+    pages = read_table(spark, sf001, "fuel_pages").toPandas().to_dict("records")
+    store = [tuple(r) for r in read_table(spark, sf001, "fuel_store").select(*fuel.STORE_COLUMNS).collect()]
+    loads = bf.fuel_loads(pages, store)
+    expected = [(page["page_id"], page["url"], len(rows), len(rows) - len(new), len(new)) for page, rows, new in loads]
+    assert multiset(fuel.fuel_load_counts(spark, sf001).collect()) == multiset(expected)
+
+
 def test_fuel_prices_laws(spark, sf001, tmp_path):
     pages = read_table(spark, sf001, "fuel_pages")
     store = read_table(spark, sf001, "fuel_store")
@@ -129,6 +137,7 @@ def test_sections_and_terms_match_independent(spark, tables):
     got = letters.letter_comment_sections(spark, tables).collect()
     assert multiset(got) == multiset(expected)
     texts = [" ".join(bf.sections(t)).lower() for t in docs.text]
+    assert multiset(letters.letter_comment_text(spark, tables).collect()) == multiset(zip(docs.doc_id, texts))
     counts = bf.term_counts(texts, set(letters.STOP_WORDS))
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:100]
     want = [(t, n, i + 1) for i, (t, n) in enumerate(top)]
