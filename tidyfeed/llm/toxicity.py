@@ -81,7 +81,7 @@ def _lengths(toxic: bytes, ordinary: bytes) -> Lengths:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, log-odds per pair of lengths, and the log-odds from which a text is toxic."""
+    """Dictionaries, log-odds per pair of lengths, and the log-odds from which a text is toxic (infinite: none is)."""
 
     toxic: bytes
     ordinary: bytes
@@ -100,10 +100,14 @@ class ToxicityModel:
 
 
 def learn(texts: Iterable[tuple[str, bool]]) -> ToxicityModel:
-    """Build dictionaries from two thirds of the labelled texts and calibrate on the rest."""
+    """Build dictionaries from two thirds of the texts of each label and calibrate on the rest.
+
+    Without a word that tells toxic from ordinary texts, or without calibration texts of both labels, no text is toxic.
+    """
     labelled = sorted(texts)
-    first = [row for i, row in enumerate(labelled) if i % 3]
-    rest = [row for i, row in enumerate(labelled) if i % 3 == 0]
+    by_label = [[row for row in labelled if row[1] == toxic] for toxic in (False, True)]
+    first = [row for rows in by_label for i, row in enumerate(rows) if i % 3]
+    rest = [row for rows in by_label for i, row in enumerate(rows) if i % 3 == 0]
     common = Counter(word for text, toxic in first if toxic for word in windows(text))
     least = max(3, sum(toxic for _, toxic in first) // 110)
     for text, toxic in labelled:
@@ -122,16 +126,17 @@ def learn(texts: Iterable[tuple[str, bool]]) -> ToxicityModel:
     rate = lambda kind, pair: (counts[kind][pair] + 0.5) / (totals[kind] + 1)
     odds = {pair: math.log(rate(True, pair) / rate(False, pair)) for pair in counts[True] | counts[False]}
 
-    model = ToxicityModel(known, ordinary, odds, 0.0)
-    strength = sorted((max((odds[pair] for pair in seen), default=min(odds.values(), default=0.0)), toxic) for seen, toxic in pairs)
+    lowest = min(odds.values(), default=0.0)
+    strength = sorted(((max((odds[pair] for pair in seen), default=lowest), toxic) for seen, toxic in pairs), reverse=True)
     # The threshold lies in the middle of the gap that leaves the fewest calibration texts on the wrong side.
-    wrong = fewest = sum(not toxic for _, toxic in strength)
-    threshold = strength[0][0] - 1 if strength else 0.0
-    for (value, toxic), (following, _) in zip(strength, [*strength[1:], (math.inf, None)]):
-        wrong += 1 if toxic else -1
-        if wrong < fewest and following > value:
-            fewest, threshold = wrong, min((value + following) / 2, value + 1)
-    return ToxicityModel(model.toxic, model.ordinary, odds, threshold)
+    wrong = fewest = totals[True]
+    threshold = math.inf
+    if telling and plain and totals[True] and totals[False]:
+        for (value, toxic), (following, _) in zip(strength, strength[1:]):
+            wrong += -1 if toxic else 1
+            if wrong < fewest and following < value:
+                fewest, threshold = wrong, max((value + following) / 2, value - 1)
+    return ToxicityModel(known, ordinary, odds, threshold)
 
 
 def learn_from(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
