@@ -1,7 +1,7 @@
 """Toxicity scores from compression distance.
 
 Two zstandard dictionaries are built from labelled texts: one from ordinary text, one from the same
-text plus the words that several toxic texts share and no ordinary text has. Every word of a text is
+text plus the words that toxic texts hold many times more often than ordinary ones. Every word of a text is
 a window. It is compressed with both dictionaries, and the two lengths say how much better the toxic
 dictionary knows it. Calibration texts, apart from those behind the dictionaries, turn each pair of
 lengths into log-odds; a text is as toxic as its most telling window.
@@ -17,6 +17,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,8 @@ WIDTH = 3
 LEVEL = 12
 ORDINARY_BYTES = 24_000
 REMEMBERED_WINDOWS = 400_000
+# How many times more often toxic texts must hold a word for the toxic dictionary. The value with the fewest errors in calibration counts.
+RATE_RATIOS = (160, 40, 10)
 # Everything in ASCII but letters separates windows.
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -108,19 +111,24 @@ def learn(texts: Iterable[tuple[str, bool]]) -> ToxicityModel:
     by_label = [[row for row in labelled if row[1] == toxic] for toxic in (False, True)]
     first = [row for rows in by_label for i, row in enumerate(rows) if i % 3]
     rest = [row for rows in by_label for i, row in enumerate(rows) if i % 3 == 0]
+    totals = Counter(toxic for _, toxic in first)
     common = Counter(word for text, toxic in first if toxic for word in windows(text))
-    least = max(3, sum(toxic for _, toxic in first) // 110)
-    for text, toxic in labelled:
-        if not toxic:
-            for word in windows(text):
-                common.pop(word, None)
-    telling = sorted((n, word) for word, n in common.items() if n >= least)
+    usual = Counter(word for text, toxic in first if not toxic for word in common.keys() & windows(text))
+    least = max(3, totals[True] // 110)
+    ratio = lambda word: (common[word] + 0.5) / (totals[True] + 1) * (totals[False] + 1) / (usual[word] + 0.5)
+    telling = sorted((n, word, ratio(word)) for word, n in common.items() if n >= least)
     plain = b" ".join(b" ".join(text.lower().encode("utf-8", "replace").translate(LETTERS).split())[:200] for text, toxic in first if not toxic)
     ordinary = widen(plain[:ORDINARY_BYTES] + b" ")
-    known = ordinary + widen(b" ".join([b"", *(word for _, word in telling), b""]))
+    seen = [(windows(text), toxic) for text, toxic in rest]
+    chosen = [[word for _, word, found in telling if found >= wanted] for wanted in RATE_RATIOS]
+    return min((calibrate(words, ordinary, seen) for words in chosen), key=itemgetter(0))[1]
 
+
+def calibrate(telling: list[bytes], ordinary: bytes, texts: list[tuple[set[bytes], bool]]) -> tuple[int, ToxicityModel]:
+    """The model with these telling words, and how many of the calibration texts it gets wrong."""
+    known = ordinary + widen(b" ".join([b"", *telling, b""]))
     lengths = _lengths(known, ordinary)
-    pairs = [(set(map(lengths.__getitem__, windows(text))), toxic) for text, toxic in rest]
+    pairs = [(set(map(lengths.__getitem__, words)), toxic) for words, toxic in texts]
     counts = {kind: Counter(pair for seen, toxic in pairs if toxic == kind for pair in seen) for kind in (True, False)}
     totals = Counter(toxic for _, toxic in pairs)
     rate = lambda kind, pair: (counts[kind][pair] + 0.5) / (totals[kind] + 1)
@@ -131,12 +139,12 @@ def learn(texts: Iterable[tuple[str, bool]]) -> ToxicityModel:
     # The threshold lies in the middle of the gap that leaves the fewest calibration texts on the wrong side.
     wrong = fewest = totals[True]
     threshold = math.inf
-    if telling and plain and totals[True] and totals[False]:
+    if telling and totals[True] and totals[False]:
         for (value, toxic), (following, _) in zip(strength, strength[1:]):
             wrong += -1 if toxic else 1
             if wrong < fewest and following < value:
                 fewest, threshold = wrong, max((value + following) / 2, value - 1)
-    return ToxicityModel(known, ordinary, odds, threshold)
+    return fewest, ToxicityModel(known, ordinary, odds, threshold)
 
 
 def learn_from(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
