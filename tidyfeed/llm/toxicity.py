@@ -3,11 +3,13 @@
 Two zstandard dictionaries are built from labelled texts: one from ordinary text, one from the same
 text plus the words that toxic texts hold many times more often than ordinary ones. Every word of a text is
 a window. It is compressed with both dictionaries, and the two lengths say how much better the toxic
-dictionary knows it. Calibration texts, apart from those behind the dictionaries, turn each pair of
-lengths into log-odds; a text is as toxic as its most telling window.
+dictionary knows it. Calibration texts, apart from those behind the dictionaries, tell how many windows of each
+pair of lengths ordinary texts have for their size, and how many more toxic texts have. Every such window is
+evidence, and weighs less the more distinct words a text has.
 
 Null and empty texts hold no window and score as low as a text can. Labels are read only from the rows given
-for learning, at most ``MOST_TOXIC`` and ``MOST_ORDINARY`` of them; every text is scored whole.
+for learning, at most ``MOST_TOXIC`` and ``MOST_ORDINARY`` of them and ``MOST_CHARACTERS`` per label; every text
+is scored whole.
 """
 
 from __future__ import annotations
@@ -16,19 +18,20 @@ import functools
 import math
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyfeed.tables import read_table
 
-# Bounds of the labelled sample. Longer texts aren't learned from, only scored.
+# Bounds of the labelled sample, which is held in memory. Longer texts aren't learned from, only scored.
 MOST_TOXIC = 2_000
 MOST_ORDINARY = 12_000
-LONGEST_LEARNED = 20_000
+LONGEST_LEARNED = 1_000_000
+MOST_CHARACTERS = 150_000_000
 # Score from which a text counts as toxic.
 TOXIC_FROM = 0.7
 # Windows are written with every byte three times, so that short words still save whole bytes.
@@ -84,18 +87,23 @@ def _lengths(toxic: bytes, ordinary: bytes) -> Lengths:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, log-odds per pair of lengths, and the log-odds from which a text is toxic (infinite: none is)."""
+    """Dictionaries, excess per pair of lengths, and the evidence from which a text is toxic (infinite: none is).
+
+    ``excess``: windows that a toxic text has beyond an ordinary one, over the share of such windows in ordinary texts.
+    """
 
     toxic: bytes
     ordinary: bytes
-    odds: dict[tuple[int, int, int], float]
+    excess: dict[tuple[int, int, int], float]
     threshold: float
 
     def evidence(self, text: str) -> float:
-        """Log-odds of the most telling window."""
-        lengths = _lengths(self.toxic, self.ordinary)
-        seen = set(map(lengths.__getitem__, windows(text)))
-        return max((self.odds.get(pair, 0.0) for pair in seen), default=min(self.odds.values(), default=0.0))
+        """Log-odds of the windows that the toxic dictionary knows better, given the number of distinct words."""
+        return self.weigh(windows(text))
+
+    def weigh(self, words: set[bytes]) -> float:
+        found = Counter(map(_lengths(self.toxic, self.ordinary).__getitem__, words))
+        return math.fsum(found[pair] * math.log1p(self.excess[pair] / len(words)) for pair in found.keys() & self.excess.keys())
 
     def score(self, text: str) -> float:
         """Between 0 and 1; ``TOXIC_FROM`` or more at the threshold and beyond."""
@@ -128,31 +136,40 @@ def calibrate(telling: list[bytes], ordinary: bytes, texts: list[tuple[set[bytes
     """The model with these telling words, and how many of the calibration texts it gets wrong."""
     known = ordinary + widen(b" ".join([b"", *telling, b""]))
     lengths = _lengths(known, ordinary)
-    pairs = [(set(map(lengths.__getitem__, words)), toxic) for words, toxic in texts]
-    counts = {kind: Counter(pair for seen, toxic in pairs if toxic == kind for pair in seen) for kind in (True, False)}
-    totals = Counter(toxic for _, toxic in pairs)
-    rate = lambda kind, pair: (counts[kind][pair] + 0.5) / (totals[kind] + 1)
-    odds = {pair: math.log(rate(True, pair) / rate(False, pair)) for pair in counts[True] | counts[False]}
-
-    lowest = min(odds.values(), default=0.0)
-    strength = sorted(((max((odds[pair] for pair in seen), default=lowest), toxic) for seen, toxic in pairs), reverse=True)
+    texts_of, sizes, counts = Counter(), Counter(), {True: Counter(), False: Counter()}
+    for words, toxic in texts:
+        texts_of[toxic] += 1
+        sizes[toxic] += len(words)
+        counts[toxic].update(map(lengths.__getitem__, words))
+    excess = {}
+    for pair, n in counts[True].items():
+        usual = (counts[False][pair] + 0.5) / (sizes[False] + 1)
+        more = (n - usual * sizes[True]) / texts_of[True]
+        if pair[1] < pair[2] and more > 0:
+            excess[pair] = more / usual
+
+    model = ToxicityModel(known, ordinary, excess, math.inf)
+    strength = sorted(((model.weigh(words), toxic) for words, toxic in texts), reverse=True)
     # The threshold lies in the middle of the gap that leaves the fewest calibration texts on the wrong side.
-    wrong = fewest = totals[True]
+    wrong = fewest = texts_of[True]
     threshold = math.inf
-    if telling and totals[True] and totals[False]:
+    if telling and texts_of[True] and texts_of[False]:
         for (value, toxic), (following, _) in zip(strength, strength[1:]):
             wrong += -1 if toxic else 1
             if wrong < fewest and following < value:
-                fewest, threshold = wrong, max((value + following) / 2, value - 1)
-    return fewest, ToxicityModel(known, ordinary, odds, threshold)
+                fewest, threshold = wrong, (value + following) / 2
+    return fewest, replace(model, threshold=threshold)
 
 
 def learn_from(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
     """Learn from a bounded sample of a labelled table: the rows whose keys hash lowest, per label."""
+    order = (F.xxhash64("_key"), F.col("_key"))
+    so_far = F.sum("_length").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
     usable = labelled.filter(F.col(toxic).isNotNull() & F.col(text).isNotNull() & (F.length(text) <= LONGEST_LEARNED))
     rows: list[tuple[str, bool]] = []
     for label, most in ((1, MOST_TOXIC), (0, MOST_ORDINARY)):
-        keys = usable.filter(F.col(toxic) == label).select(F.col(key).alias("_key")).orderBy(F.xxhash64("_key"), "_key").limit(most)
+        keys = usable.filter(F.col(toxic) == label).select(F.col(key).alias("_key"), F.length(text).cast("long").alias("_length"))
+        keys = keys.orderBy(*order).limit(most).withColumn("_so_far", so_far).filter(F.col("_so_far") <= MOST_CHARACTERS).select("_key")
         sample = usable.filter(F.col(toxic) == label).join(F.broadcast(keys.distinct()), F.col(key) == F.col("_key"), "left_semi")
         rows += [(row[0], bool(label)) for row in sample.select(text).toLocalIterator()]
     return learn(rows)
