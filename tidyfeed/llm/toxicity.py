@@ -161,16 +161,20 @@ def calibrate(telling: list[bytes], ordinary: bytes, texts: list[tuple[set[bytes
     return fewest, replace(model, threshold=threshold)
 
 
-def learn_from(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
-    """Learn from a bounded sample of a labelled table: the rows whose keys hash lowest, per label."""
+def learn_from(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
+    """Learn from a bounded sample of labelled texts: those whose keys hash lowest, per label.
+
+    The sample is chosen by keys and lengths, so only its own texts move.
+    """
     order = (F.xxhash64("_key"), F.col("_key"))
     so_far = F.sum("_length").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    usable = labelled.filter(F.col(toxic).isNotNull() & F.col(text).isNotNull() & (F.length(text) <= LONGEST_LEARNED))
+    usable = texts.filter(F.col(text).isNotNull() & (F.length(text) <= LONGEST_LEARNED))
+    lengths = usable.select(F.col(key).alias("_key"), F.length(text).cast("long").alias("_length"))
     rows: list[tuple[str, bool]] = []
     for label, most in ((1, MOST_TOXIC), (0, MOST_ORDINARY)):
-        keys = usable.filter(F.col(toxic) == label).select(F.col(key).alias("_key"), F.length(text).cast("long").alias("_length"))
+        keys = lengths.join(labels.filter(F.col(toxic) == label).select(F.col(key).alias("_key")), "_key")
         keys = keys.orderBy(*order).limit(most).withColumn("_so_far", so_far).filter(F.col("_so_far") <= MOST_CHARACTERS).select("_key")
-        sample = usable.filter(F.col(toxic) == label).join(F.broadcast(keys.distinct()), F.col(key) == F.col("_key"), "left_semi")
+        sample = usable.join(F.broadcast(keys.distinct()), F.col(key) == F.col("_key"), "left_semi")
         rows += [(row[0], bool(label)) for row in sample.select(text).toLocalIterator()]
     return learn(rows)
 
@@ -194,7 +198,7 @@ def corpus_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     """The model learned from the labelled documents that aren't held out."""
     docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     usable = labels.select("doc_id", "toxic").filter(~held_out())
-    return learn_from(docs.select("doc_id", "text").join(usable, "doc_id"))
+    return learn_from(docs.select("doc_id", "text"), usable)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
