@@ -1,10 +1,10 @@
-"""Removal of long byte strings that an earlier text already holds, by blockwise suffix sorting.
+"""Removal of long byte strings that an earlier text already holds, by blockwise sorting of their fingerprints.
 
-Sorting all suffixes of a corpus at once takes many times its size. Here only suffixes that can tie
-over ``SPAN`` bytes are sorted, one block of them at a time. A difference cover picks 5 of every 21
+Sorting all suffixes of a corpus at once takes many times its size. Here only the fingerprints of
+strings that can tie over ``SPAN`` bytes are sorted, one block of them at a time. A difference cover picks 5 of every 21
 positions, such that any two suffixes have a shift below 21 that takes both onto picked positions. So
-if two texts share a span, they share the shorter string at some picked position. Ranking the picked
-positions first leaves few suffixes; these are dealt into blocks by fingerprint, and each block is
+if two texts share a span, they share the shorter string at some picked position. Comparing the strings
+at picked positions first leaves few candidates; these are dealt into blocks by fingerprint, and each block is
 sorted to find, for every string, the smallest text id that holds it.
 
 Texts travel in packs of bounded size. A pack names every distinct string once, with its smallest id,
