@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tidyfeed.llm import phrase_trie
@@ -57,13 +60,20 @@ def test_equals_plain_counts(rows, windows, table, chunk, monkeypatch):
     monkeypatch.setattr(phrase_trie, "MOST_WINDOWS", windows)
     monkeypatch.setattr(phrase_trie, "MOST_IN_TABLE", table)
     monkeypatch.setattr(phrase_trie, "CHUNK_BYTES", chunk)
-    import pyarrow as pa
-
     texts = [(lang or "und", (text or "").encode()) for _, text, lang, _, _ in rows]
     batch = pa.record_batch([pa.array([lang for lang, _ in texts]), pa.array([text for _, text in texts])], ["lang", "text"])
-    runs = pa.Table.from_batches(phrase_trie.count_windows([batch, batch]))
-    runs = runs.sort_by([(name, "ascending") for name in ("head", "lang", "third", "fourth")])
-    merged = pa.Table.from_batches(phrase_trie.merge_runs(5)(runs.to_batches(max_chunksize=7))).to_pylist()
+
+    def merged(frequent, names):
+        runs = pa.Table.from_batches(phrase_trie.count_windows([batch, batch], frequent), phrase_trie.RUN)
+        runs = runs.sort_by([(name, "ascending") for name in names]).select([*names, "n"])
+        return pa.Table.from_batches(phrase_trie.merge_runs(5, frequent is not None)(runs.to_batches(max_chunksize=7)), phrase_trie.PHRASES)
+
+    short = merged(None, ["head", "lang"])
+    pairs = short.filter(pc.equal(short["words"], 2))
+    frequent = np.zeros(1 << phrase_trie.FILTER_BITS - 6, np.uint64)
+    for part in phrase_trie.filter_words(pairs.to_batches()):
+        np.bitwise_or.at(frequent, part["word"].to_numpy(), part["bits"].to_numpy().view(np.uint64))
+    merged = short.to_pylist() + merged(frequent, ["head", "lang", "third", "fourth"]).to_pylist()
     want = Counter()
     for lang, text in texts:
         for piece in re.split("[.,;:!?\n-\r]", text.decode().translate(LOWER)):

@@ -1,8 +1,9 @@
 """Mines the phrases of two to four words that are more than the sum of their words, per language.
 
 Every task counts its texts' word windows in a trie that it writes out as sorted runs; the runs meet by their first two
-words, where they are merged while they stream past, so no task holds all phrases of a language or of a word. From
-then on only phrases found ``least`` times or more travel.
+words, where they are merged while they stream past, so no task holds all phrases of a language or of a word. Pairs are
+counted first; longer windows only count where all their pairs are frequent. From then on only phrases found ``least``
+times or more travel.
 
 A phrase's score is floor(2,000,000 a / (l + r)) for the cut where that is lowest: a is how often the phrase occurs, l and r how
 often its two parts do. It reaches a million where the parts never occur apart. A phrase that mostly occurs within a
@@ -14,10 +15,11 @@ languages count as ``und``. Empty tables give no phrases. Other columns aren't r
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidyfeed.llm.phrase_trie import count_windows, merge_runs
+from tidyfeed.llm.phrase_trie import FILTER_BITS, count_windows, filter_words, merge_runs
 from tidyfeed.session import stage
 from tidyfeed.tables import read_table
 
@@ -30,11 +32,23 @@ SALTS = 64
 
 def frequent_phrases(df: DataFrame, text: str = "text", lang: str = "lang", least: int = LEAST) -> DataFrame:
     """``lang, words, phrase, n`` of all phrases of one to four words found ``least`` times; ``words`` 0 counts all words."""
+    spark = df.sparkSession
     texts = df.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text"))
-    runs = texts.mapInArrow(count_windows, "lang string, head binary, third binary, fourth binary, n long")
-    sorted_runs = runs.repartition("lang", "head").sortWithinPartitions("head", "lang", "third", "fourth")
-    merged = sorted_runs.mapInArrow(merge_runs(least), "lang string, words int, phrase binary, n long")
-    return merged.withColumn("phrase", F.col("phrase").cast("string"))
+
+    def merged(count, key: list[str], longer: bool) -> DataFrame:
+        runs = texts.mapInArrow(count, "lang string, head binary, third binary, fourth binary, n long").select("lang", *key, "n")
+        dealt = runs.repartition("lang", "head").sortWithinPartitions("head", "lang", *key[1:])
+        return dealt.mapInArrow(merge_runs(least, longer), "lang string, words int, phrase binary, n long")
+
+    short = stage(merged(count_windows, ["head"], False), "short-phrases")
+    words = short.filter("words = 2").select("phrase").mapInArrow(filter_words, "word long, bits long")
+    # The filter's size is fixed, so this stays small however many pairs are frequent.
+    found = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bits = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    frequent = spark.sparkContext.broadcast(bits)
+    longer = merged(lambda batches: count_windows(batches, frequent.value), ["head", "third", "fourth"], True)
+    return short.unionByName(longer).withColumn("phrase", F.col("phrase").cast("string"))
 
 
 def _exact(value: Column | str) -> Column:

@@ -1,10 +1,16 @@
-"""Counts of word windows, kept in a trie of hash tables that is written out whole when it is full."""
+"""Counts of word windows, kept in a trie of hash tables that is written out whole when it is full.
+
+Windows are counted in two turns: words and pairs first, then windows of three and four words in which every pair is frequent, as
+no phrase can be more frequent than a part of it. The frequent pairs are told by a filter of fixed size. It may let rare
+pairs through, which costs room but changes no count.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +24,7 @@ MOST_WORDS = 1 << 19
 MOST_WINDOWS = 1 << 20
 MOST_IN_TABLE = 1 << 14
 CHUNK_BYTES = 1 << 20
+FILTER_BITS = 27
 
 # An end of a piece; no byte of a UTF-8 text equals it.
 END = b"\xff"
@@ -25,34 +32,56 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 _LETTERS = bytes(range(65, 91))
 NORMAL = bytes.maketrans(_LETTERS + b"\t" + BREAKS, _LETTERS.lower() + b" " + END * len(BREAKS))
 
+
+def pair_places(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Places in the filter of frequent pairs, from the checksums of both words."""
+    return (first * np.uint64(0x9E3779B97F4A7C15) + second * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(64 - FILTER_BITS)
+
+
+def filter_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From ``phrase``, pairs of words: ``word, bits`` of the filter, 64 bits to a word."""
+    for batch in batches:
+        pairs = [phrase.split(b" ") for phrase in batch["phrase"].to_pylist()]
+        places = pair_places(*(np.array([crc32(pair[side]) for pair in pairs], np.uint64) for side in (0, 1)))
+        bits = (np.uint64(1) << (places & np.uint64(63))).view(np.int64)
+        yield pa.record_batch([pa.array((places >> np.uint64(6)).astype(np.int64)), pa.array(bits)], ["word", "bits"])
+
+
 RUN = pa.schema([("lang", pa.string()), ("head", pa.binary()), ("third", pa.binary()), ("fourth", pa.binary()), ("n", pa.int64())])
 
 
 class WindowTrie:
-    """Counts every word together with up to three that follow it in its piece of text.
+    """Counts words with those that follow them in their piece of text: pairs, or with a filter of pairs what is longer.
 
     The first level is the window's first word; below it lies a hash table of the other words. A table that grows
     large bursts into one table for each second word.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, frequent: np.ndarray | None = None) -> None:
+        self.frequent = frequent
         self.clear()
 
     def clear(self) -> None:
         self.numbers: defaultdict[bytes, int] = defaultdict(count(1).__next__, {END: 0})
         self.tables: defaultdict[int, defaultdict[int, int]] = defaultdict(lambda: defaultdict(int))
         self.burst = np.zeros(1024, bool)
+        self.sums = np.zeros(1024, np.uint64)
+        self.known = 1
         self.room = MOST_WINDOWS
 
     def add(self, words: list[bytes]) -> None:
         """Count the windows at all words but the last three, which only complete the windows before them."""
         ids = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         if len(self.numbers) > len(self.burst):
-            self.burst = np.concatenate([self.burst, np.zeros(len(self.numbers), bool)])
+            self.burst, self.sums = (np.concatenate([old, np.zeros(len(self.numbers), old.dtype)]) for old in (self.burst, self.sums))
         first, second, third, fourth = (ids[i : len(ids) - 3 + i] for i in range(WINDOW))
-        third = np.where(second == 0, 0, third)
-        fourth = np.where(third == 0, 0, fourth)
-        counted = first > 0
+        if self.frequent is None:
+            third = fourth = np.zeros_like(first)
+            counted = first > 0
+        else:
+            pairs = self._frequent_pairs(ids, words)
+            counted = pairs[:-2] & pairs[1:-1]
+            fourth = np.where(pairs[2:], fourth, 0)
         table = (first << BITS | self.burst[first] * second)[counted]
         rest = (second << 2 * BITS | third << BITS | fourth)[counted]
         tables = self.tables
@@ -60,6 +89,15 @@ class WindowTrie:
             tables[place][key] += 1
         self.room -= len(rest)
 
+    def _frequent_pairs(self, ids: np.ndarray, words: list[bytes]) -> np.ndarray:
+        """Whether each word and the next are a pair that the filter holds."""
+        for i in np.flatnonzero(ids >= self.known).tolist():
+            self.sums[ids[i]] = crc32(words[i])
+        self.known = len(self.numbers)
+        places = pair_places(self.sums[ids[:-1]], self.sums[ids[1:]])
+        held = self.frequent[(places >> np.uint64(6)).astype(np.int64)] >> (places & np.uint64(63)) & np.uint64(1)
+        return (held > 0) & (ids[:-1] > 0) & (ids[1:] > 0)
+
     def full(self) -> bool:
         """Whether the trie must be written out; large tables burst meanwhile."""
         if self.room <= 0:
@@ -73,7 +111,7 @@ class WindowTrie:
         return self.room <= 0 or len(self.numbers) > MOST_WORDS
 
     def runs(self, lang: str) -> Iterator[pa.RecordBatch]:
-        """All windows in word order, subtree by subtree, and each first word with its own count; empties the trie."""
+        """All windows in word order, subtree by subtree, and in the first turn each word with its count; empties the trie."""
         sizes = np.fromiter(map(len, self.tables.values()), np.int64, len(self.tables))
         total = int(sizes.sum())
         first = np.repeat(np.fromiter(self.tables, np.int64, len(sizes)) >> BITS, sizes)
@@ -93,7 +131,7 @@ class WindowTrie:
         lead, tail, n = lead[sort], tail[sort], n[sort]
 
         starts = np.flatnonzero(np.diff(lead >> BITS, prepend=-1))
-        if len(starts):
+        if len(starts) and self.frequent is None:
             yield _run(lang, words, lead[starts] >> BITS << BITS, np.zeros(len(starts), np.int64), np.add.reduceat(n, starts))
         follows = lead & mask > 0
         lead, tail, n = lead[follows], tail[follows], n[follows]
@@ -109,11 +147,11 @@ def _run(lang: str, words: pa.Array, lead: np.ndarray, tail: np.ndarray, n: np.n
     return pa.record_batch([pa.repeat(pa.scalar(lang), len(n)), pair, third, fourth, pa.array(n)], schema=RUN)
 
 
-def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_windows(batches: Iterator[pa.RecordBatch], frequent: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """From ``lang, text`` (as bytes): runs of ``lang, head, third, fourth, n``.
 
-    ``head`` holds a window's first two words, ``third`` and ``fourth`` the others, empty past the end of the piece. Rows
-    with a single word as ``head`` count that word.
+    ``head`` holds a window's first two words, ``third`` and ``fourth`` the others, empty where there is none. Without the
+    filter ``frequent`` words and pairs are counted, with it only what is longer.
     """
     tries: dict[str, WindowTrie] = {}
     for batch in batches:
@@ -122,7 +160,7 @@ def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if text.is_valid:
                 texts[lang].append(text.as_py())
         for lang, values in texts.items():
-            trie = tries.setdefault(lang, WindowTrie())
+            trie = tries.setdefault(lang, WindowTrie(frequent))
             for words in _stretches(values):
                 trie.add(words)
                 if trie.full():
@@ -159,10 +197,10 @@ def _stretches(texts: list[bytes]) -> Iterator[list[bytes]]:
     yield carried + [END] * 3
 
 
-def merge_runs(least: int):
+def merge_runs(least: int, longer: bool):
     """A function that adds up sorted runs and keeps phrases found ``least`` times, one batch at a time.
 
-    It gives ``lang, words, phrase, n``; rows with no words hold the number of all words.
+    It gives ``lang, words, phrase, n`` for words and pairs, with rows without words for the number of all words, or for what is ``longer``.
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,14 +210,16 @@ def merge_runs(least: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            columns = {name: batch[name] for name in ("lang", "head", "third", "fourth")}
+            columns = {name: batch[name] for name in batch.schema.names}
             n = batch["n"].to_numpy()
-            single = pc.equal(pc.find_substring(columns["head"], b" "), -1).to_numpy(zero_copy_only=False)
-            for lang in pc.unique(columns["lang"]).to_pylist():
-                totals[lang] += int(n[single & pc.equal(columns["lang"], lang).to_numpy(zero_copy_only=False)].sum())
+            if not longer:
+                single = pc.equal(pc.find_substring(columns["head"], b" "), -1).to_numpy(zero_copy_only=False)
+                for lang in pc.unique(columns["lang"]).to_pylist():
+                    totals[lang] += int(n[single & pc.equal(columns["lang"], lang).to_numpy(zero_copy_only=False)].sum())
             changed = np.zeros(len(n), bool)
             changed[0] = True
-            for names, length in ((("lang", "head"), 2), (("third",), 3), (("fourth",), 4)):
+            levels = [(("lang", "head", "third"), 3), (("fourth",), 4)] if longer else [(("lang", "head"), 2)]
+            for names, length in levels:
                 for name in names:
                     column = columns[name]
                     changed[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
