@@ -1,10 +1,11 @@
 """Personal data against plain regular expressions. All addresses, numbers and accounts are made up for the test."""
 
+import hashlib
 import random
 import re
 import time
 
-from tidyfeed.llm.personal_data import BASE_KINDS, find_personal_data, passes_luhn, passes_mod_97, spans_of
+from tidyfeed.llm.personal_data import BASE_KINDS, document_personal_data, find_personal_data, passes_luhn, passes_mod_97, spans_of
 
 PIECES = [
     "a@b.c", "@", ".", "_", "-", "+", "1", "23", "255", "256", "0007", "4111111111111111", "4111 1111-1111 1111", " ", "(", ")", "x@y",
@@ -73,3 +74,15 @@ def test_odd_rows_and_clashing_columns(spark):
     got = sorted((row.doc_id, [(span.kind, span.start, span.end) for span in row.personal_data]) for row in found.collect())
     assert got == [(1, []), (2, []), (3, [("email", 2, 13)]), (3, [("email", 2, 13)])]
     assert find_personal_data(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_every_document_is_listed(spark, sf01):
+    texts = {row.doc_id: row.text or "" for row in spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").collect()}
+    rows = document_personal_data(spark, sf01).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    for row in rows:
+        base = plain(texts[row.doc_id])
+        kinds = [kind for kind, _, _ in base]
+        assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == tuple(map(kinds.count, BASE_KINDS))
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in base)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and row.spans.startswith(listed)

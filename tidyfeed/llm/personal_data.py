@@ -187,6 +187,7 @@ def listed(spans: Column) -> Column:
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: counts of the base kinds, a digest of their spans, and all spans."""
     docs = find_personal_data(read_table(spark, sf_dir, "documents").select("doc_id", "text"), into="found").select("doc_id", "found")
-    counts = [F.size(F.filter("found", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    count = lambda kind: F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in BASE_KINDS]
     base = F.filter("found", lambda span: span["kind"].isin(*BASE_KINDS))
     return docs.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
