@@ -12,6 +12,7 @@ from tidyfeed.operators.heavy_hitters import frequent_terms
 from tidyfeed.operators.incremental import new_rows
 from tidyfeed.plans import assays, fuel, futures
 from tidyfeed.sinks.payloads import scan_files, store_payloads
+from tidyfeed.sinks.versions import old_versions
 from tidyfeed.sinks.stores import append_csv, overwrite_csv, read_csv_store, read_table_store, write_table
 from tidyfeed.sources.csvtext import csv_fields, csv_records
 from tidyfeed.sources.html import html_tables, page_links, row_cells, select_options
@@ -82,8 +83,25 @@ def test_a_failed_replace_leaves_the_old_rows(spark, tmp_path):
         with pytest.raises(Exception, match="made up"):
             replace()
     assert read_table_store(spark, table).count() == read_csv_store(spark, sheet, "id bigint").count() == 3
-    write_table(read_table_store(spark, table).where("id > 0"), table, mode="replace")
-    assert read_table_store(spark, table).count() == 2
+    before = read_table_store(spark, table)
+    write_table(before.where("id > 0"), table, mode="replace")
+    assert read_table_store(spark, table).count() == 2 and before.count() == 3
+    assert not write_table(before.limit(0), table, mode="replace") and read_table_store(spark, table).count() == 2
+    assert len(old_versions(spark, table)) == 1
+    write_table(old, table)
+    assert read_table_store(spark, table).count() == 5
+
+
+def test_a_load_killed_while_it_writes_leaves_the_old_rows(spark, tmp_path):
+    """The last partition fails after the others are written; the first load of a store may die too."""
+    store = str(tmp_path / "store")
+    late = F.when(F.col("id") == 99, F.raise_error(F.lit("made up"))).otherwise(F.col("id")).cast("bigint").alias("id")
+    dying = spark.range(100, numPartitions=4).select(late)
+    for held in (0, 2):
+        with pytest.raises(Exception, match="made up"):
+            write_table(dying, store, mode="replace")
+        assert read_table_store(spark, store, schema="id bigint").count() == held
+        write_table(spark.range(2), store, mode="replace")
 
 
 def test_new_grades_join_the_assay_snapshots(spark, tmp_path):

@@ -24,7 +24,8 @@ from tidyfeed.operators.arrays import explode_array
 from tidyfeed.session import spread, stage
 from tidyfeed.operators.incremental import high_watermark, new_rows, skip_fetched
 from tidyfeed.operators.manifest import fill_template, param_grid
-from tidyfeed.sinks.stores import append_csv, empty_frame, path_exists, read_csv_store, write_table
+from tidyfeed.sinks.stores import append_csv, empty_frame, read_csv_store, write_table
+from tidyfeed.sinks.versions import store_folder
 from tidyfeed.sources.fetch import Opener, fetch_manifest
 from tidyfeed.sources.html import grid_cells, headed_grid, with_grid
 from tidyfeed.tables import read_table
@@ -342,7 +343,7 @@ def fuel_store_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repair_fuel_store(pages: DataFrame, store_path: str) -> DataFrame:
     """Repair a stored table in place; returns ``url, removed, added`` for every report whose rows changed.
 
-    The repaired rows are complete before the old ones go."""
+    Readers see the old rows until the repaired ones are complete."""
     stored = stored_prices(pages.sparkSession, store_path)
     repaired = stage(repaired_store(pages, stored), "fuel-repaired")
     sides = stored.select(*STORE_COLUMNS, F.lit(1).alias("_before"), F.lit(0).alias("_after")).unionByName(
@@ -387,16 +388,17 @@ def fuel_price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stored_prices(spark: SparkSession, store_path: str) -> DataFrame:
     """The fuel store, kept in one folder per year; a missing store has no rows."""
-    if not path_exists(spark, store_path):
+    folder = store_folder(spark, store_path)
+    if folder is None:
         return empty_frame(spark, STORE_SCHEMA)
-    stored = spark.read.parquet(store_path)
+    stored = spark.read.parquet(folder)
     return stored.withColumn("year", F.col("year").cast("int"))
 
 
 def _append_prices(added: DataFrame, store_path: str) -> None:
     """Append staged rows to the store; nothing is written when there are none."""
     if not added.isEmpty():
-        added.select(*STORE_COLUMNS).write.mode("append").partitionBy("year").parquet(store_path)
+        added.select(*STORE_COLUMNS).write.mode("append").partitionBy("year").parquet(store_folder(added.sparkSession, store_path) or store_path)
 
 
 def _row_counts(reports: DataFrame, rows: DataFrame, added: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tidyfeed.functions.text import map_with_default
 from tidyfeed.operators.clean import flag_truncated, lookup_join
 from tidyfeed.operators.manifest import fill_template
+from tidyfeed.session import drop_stage, stage
+from tidyfeed.sinks.stores import overwrite_csv, write_table
 from tidyfeed.sources.json import array_length, json_records
 from tidyfeed.tables import read_table
 
@@ -127,12 +129,10 @@ def place_request_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_places(responses: DataFrame, table_path: str, csv_path: str) -> DataFrame:
-    """The place-name job: replace the stored place table, write the same rows as a CSV
-    file, and return the responses that may have hit the item cap."""
-    from tidyfeed.session import stage
-    from tidyfeed.sinks.stores import overwrite_csv, write_table
-
+    """The place-name job: replace the stored place table and its CSV copy, and return
+    the responses that may have hit the item cap."""
     rows = stage(places(responses), "places")
-    write_table(rows, table_path, mode="replace")
-    overwrite_csv(rows.coalesce(1), csv_path)
+    if write_table(rows, table_path, mode="replace"):
+        overwrite_csv(rows, csv_path)
+    drop_stage(rows)
     return truncation_flags(responses).where("truncated")

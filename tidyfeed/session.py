@@ -13,7 +13,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 # Where this process staged a table; nothing else is ever deleted.
@@ -33,6 +34,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/tidyfeed/{name}-{uuid.uuid4().hex}"
 
 
+def stage_counted(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Like :func:`stage`, with the number of rows, counted while they are written."""
+    rows = Observation()
+    return stage(df.observe(rows, F.count(F.lit(1)).alias("n")), name), rows.get["n"]
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and return the re-read table."""
     spark = df.sparkSession

@@ -10,7 +10,7 @@ from tidyfeed.operators.incremental import new_rows
 from tidyfeed.operators.terms import term_counts, top_terms
 from tidyfeed.plans import bulletin, fuel, letters
 from tidyfeed.session import scratch_path, stage
-from tidyfeed.sinks.stores import path_exists, read_table_store
+from tidyfeed.sinks.stores import path_exists, read_table_store, write_table
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, output_mode: str = "append") -> StreamingQuery:
@@ -79,7 +79,7 @@ def comment_terms_stream(letter_rows: DataFrame, result_path: str, checkpoint: s
     counts = term_counts(letters.comment_text(letter_rows), "text", letters.STOP_WORDS)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        top_terms(batch, k).write.mode("overwrite").parquet(result_path)
+        write_table(top_terms(batch, k), result_path, mode="replace")
 
     return _start(counts, handle, checkpoint, available_now, output_mode="complete")
 
@@ -123,6 +123,4 @@ def comment_terms_stream_query(spark: SparkSession, tables_dir: str) -> DataFram
     q = comment_terms_stream(read_table_stream(spark, tables_dir, "letters"), result,
                              scratch_path(spark, "terms-stream-checkpoint"), available_now=True)
     run_to_end(q)
-    if not path_exists(spark, result):
-        return spark.createDataFrame([], "term string, n bigint, rank int")
-    return spark.read.parquet(result)
+    return read_table_store(spark, result, schema="term string, n bigint, rank int")
