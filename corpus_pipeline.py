@@ -2,7 +2,8 @@
 
 Toxic documents go, one document of each near-duplicate group stays, documents that hold benchmark
 items go, secrets are masked, and what is left is encoded. Each stage is written and read again before
-the next one starts, so a lost executor never costs more than one stage.
+the next one starts, so a lost executor never costs more than one stage. Null texts count as empty, an empty table
+passes through, and extra columns stay until the documents are encoded.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyfeed.llm import byte_bpe, decontamination, secrets, simhash, toxicity
-from tidyfeed.session import stage
+from tidyfeed.session import drop_stage, last_stage_kept, stage
 from tidyfeed.tables import read_table
 
 
@@ -24,10 +25,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows that share an id stay or go together."""
-    found = simhash.near_duplicates(docs)
-    surplus = found.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(stage(surplus, "surplus"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """One document of each group of near duplicates. Rows are told apart by a number of their own, so ids may be missing or repeated."""
+    row = "_row" + "_" * sum(name.lower().startswith("_row") for name in docs.columns)
+    rows = stage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    surplus = simhash.near_duplicates(rows, key=row).filter(F.col(row) != F.col("component_id")).select(row)
+    return rows.join(stage(surplus, "surplus"), row, "left_anti").select(docs.columns)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +64,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder of corpus tables."""
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        before = docs
+        with last_stage_kept():
+            docs = stage(apply(spark, docs, sf_dir), name)
+        drop_stage(before)
     return docs

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 # Where this process staged a table; nothing else is ever deleted.
 _STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPES: list[list[tuple[SparkSession, str]]] = []
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -47,6 +48,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(path)
     staged = spark.read.schema(df.schema).parquet(path)
     _STAGED[staged] = path
+    for paths in _SCOPES:
+        paths.append((spark, path))
     return staged
 
 
@@ -54,9 +57,25 @@ def drop_stage(staged: DataFrame) -> None:
     """Delete a table returned by :func:`stage`, once nothing will read it again."""
     path = _STAGED.pop(staged, None)
     if path:
-        jvm = staged.sparkSession.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(staged.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _delete(staged.sparkSession, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def last_stage_kept() -> Iterator[None]:
+    """Delete all tables staged inside the block when it ends, but for the last one, which holds the result."""
+    paths: list[tuple[SparkSession, str]] = []
+    _SCOPES.append(paths)
+    try:
+        yield
+    finally:
+        _SCOPES.remove(paths)
+        for spark, path in paths[:-1]:
+            _delete(spark, path)
 
 
 @contextmanager
