@@ -5,8 +5,9 @@ itself. Every passage of every text is a query; block-max WAND retrieves all ite
 ``LEAST_SCORE`` or more and skips those that can't. A retrieved item counts as leaked if the text holds
 at least ``LEAST_OVERLAP`` of the five-word shingles of its question, and of its answer.
 
-Null or empty texts and items never match. Repeated items are reported each. Items are indexed in shards of
-bounded size, so the index of one shard fits every task.
+Null or empty texts and items never match, and empty tables give no rows. Repeated items are reported each, items of equal
+score all. Extra columns stay where rows are dropped and are left out of reports. Items are indexed in shards of bounded size, so
+the index of one shard fits every task; words are weighed over all items, whatever their shard.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter
-from functools import reduce
+from collections.abc import Callable, Iterator
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -64,10 +65,11 @@ class ItemIndex:
     Items should come ordered by length: impacts are alike in a block then, and its bounds are tight.
     """
 
-    def __init__(self, items: list[list[bytes]]) -> None:
+    def __init__(self, items: list[list[bytes]], statistics: tuple[int, float, dict[bytes, int]] | None = None) -> None:
+        """``statistics`` holds the number of all items, their mean length and the number that hold each word, if there are other shards."""
         found_in = Counter(word for words in items for word in set(words))
-        mean = sum(map(len, items)) / max(1, len(items))
-        weight = {w: max(0.01, math.log((len(items) - n + 0.5) / (n + 0.5))) for w, n in found_in.items()}
+        total, mean, frequencies = statistics or (len(items), sum(map(len, items)) / max(1, len(items)), found_in)
+        weight = {w: max(0.01, math.log((total - frequencies[w] + 0.5) / (frequencies[w] + 0.5))) for w in found_in}
         self.width = -(-len(items) // BLOCKS)
         self.postings: dict[bytes, tuple[list[int], list[float]]] = {w: ([], []) for w in found_in}
         self.highest = {w: np.zeros(BLOCKS, np.float32) for w in found_in}
@@ -143,8 +145,20 @@ def split_item(text: str) -> tuple[str, str]:
     return (" ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (text, "")
 
 
-def find_leaks(df: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_id: str = "item_id", item: str = "text") -> DataFrame:
-    """``key, item_id, score, question_overlap, answer_overlap``: one row per leaked item and text."""
+def _item_statistics(items: DataFrame) -> tuple[DataFrame, int, float]:
+    """``word, n`` over all items, the number of items and their mean length, counted on the executors."""
+
+    @F.arrow_udf("array<binary>")
+    def words(texts: pa.Array) -> pa.Array:
+        return pa.array([words_of(text.as_py()) for text in texts], pa.list_(pa.binary()))
+
+    split = stage(items.select(words("item").alias("words")), "item-words")
+    total, mean = split.agg(F.count("*"), F.avg(F.size("words"))).first()
+    return stage(split.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("n")), "word-counts"), total, mean
+
+
+def _searches(items: DataFrame, item_id: str, item: str) -> Iterator[Callable[[Column], Column]]:
+    """One function per shard of items, from a text to the leaks in it; the next shard is indexed when it is asked for."""
     kind = T.ArrayType(
         T.StructType(
             [T.StructField("item_id", items.schema[item_id].dataType)]
@@ -153,40 +167,56 @@ def find_leaks(df: DataFrame, items: DataFrame, key: str = "doc_id", text: str =
     )
     usable = items.select(F.col(item_id).alias("item_id"), F.col(item).alias("item")).filter(F.length("item") > 0)
     size = usable.agg(F.sum(F.length("item"))).first()[0] or 0
-    shards = -(-size // SHARD_CHARACTERS)
-
-    def leaks_of(shard: list) -> DataFrame:
-        shard = sorted(shard, key=lambda row: len(words_of(row.item)))
-        index = ItemIndex([words_of(row.item) for row in shard])
-        parts = [tuple(map(words_of, split_item(row.item))) for row in shard]
-        ids = [row.item_id for row in shard]
-
-        @F.arrow_udf(kind)
-        def leaks(texts: pa.Array) -> pa.Array:
-            out = []
-            for value in texts:
-                words, found = words_of(value.as_py() or ""), []
-                retrieved = index.search(words)
-                held = shingles(words) if retrieved else set()
-                for number, score in retrieved.items():
-                    overlaps = [overlap(part, words, held) for part in parts[number]]
-                    if min(overlaps) >= LEAST_OVERLAP:
-                        found.append(dict(zip(("item_id", "score", "question_overlap", "answer_overlap"), (ids[number], score, *overlaps))))
-                out.append(found)
-            return pa.array(out, to_arrow_type(kind))
-
-        return df.select(key, F.explode(leaks(F.col(text))).alias("leak")).select(key, "leak.*")
-
-    shard_of = F.pmod(F.xxhash64("item"), F.lit(shards or 1))
-    found = [leaks_of(usable.filter(shard_of == i).orderBy("item_id", "item").collect()) for i in range(shards)]
-    none = df.select(key, F.explode(F.lit(None).cast(kind)).alias("leak")).select(key, "leak.*")
-    return reduce(DataFrame.unionByName, found) if found else none
-
-
-def drop_leaks(df: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``df`` whose text leaks no item."""
-    leaked = stage(find_leaks(df, items, key, text).select(F.col(key).alias("_key")).distinct(), "leaked")
-    return df.join(leaked, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+    shards = max(1, -(-size // SHARD_CHARACTERS))
+    counted = _item_statistics(usable) if shards > 1 else None
+    for number in range(shards):
+        shard = usable.filter(F.pmod(F.xxhash64("item"), F.lit(shards)) == number).orderBy("item_id", "item").collect()
+        yield _search(sorted(shard, key=lambda row: len(words_of(row.item))), counted, kind)
+
+
+def _search(shard: list[Row], counted: tuple[DataFrame, int, float] | None, kind: T.ArrayType) -> Callable[[Column], Column]:
+    statistics = None
+    if counted:
+        frequencies, total, mean = counted
+        own = frequencies.sparkSession.createDataFrame([(word,) for word in {word for row in shard for word in words_of(row.item)}], "word binary")
+        statistics = total, mean, {bytes(row.word): row.n for row in frequencies.join(own, "word", "left_semi").collect()}
+    index = ItemIndex([words_of(row.item) for row in shard], statistics)
+    parts = [tuple(map(words_of, split_item(row.item))) for row in shard]
+    ids = [row.item_id for row in shard]
+
+    @F.arrow_udf(kind)
+    def leaks(texts: pa.Array) -> pa.Array:
+        out = []
+        for value in texts:
+            words, found = words_of(value.as_py() or ""), []
+            retrieved = index.search(words)
+            held = shingles(words) if retrieved else set()
+            for number, score in retrieved.items():
+                overlaps = [overlap(part, words, held) for part in parts[number]]
+                if min(overlaps) >= LEAST_OVERLAP:
+                    found.append(dict(zip(("item_id", "score", "question_overlap", "answer_overlap"), (ids[number], score, *overlaps))))
+            out.append(found)
+        return pa.array(out, to_arrow_type(kind))
+
+    return leaks
+
+
+def find_leaks(df: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_id: str = "item_id", item: str = "text") -> DataFrame:
+    """``key, item_id, score, question_overlap, answer_overlap``: one row per leaked item and text."""
+    found = None
+    for leaks in _searches(items, item_id, item):
+        rows = df.select(key, F.explode(leaks(F.col(text))).alias("leak")).select(key, "leak.*")
+        # With more than one shard each is searched for at once, so that a single index is held at a time.
+        found = rows if found is None else stage(found, "leaks").unionByName(stage(rows, "leaks"))
+    return found
+
+
+def drop_leaks(df: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item: str = "text") -> DataFrame:
+    """The rows of ``df`` whose own text leaks no item, whatever their ids."""
+    kept = None
+    for leaks in _searches(items, item_id, item):
+        kept = (df if kept is None else stage(kept, "not-leaked")).filter(F.size(leaks(F.col(text))) == 0)
+    return kept
 
 
 def document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

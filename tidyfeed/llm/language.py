@@ -6,8 +6,9 @@ language. How far a declaration or a suffix can be trusted is counted over all p
 their texts say. A host's prior is smoothed towards that of its suffix, which is smoothed towards that of
 all pages; a page's own vote is left out of its host's prior.
 
-Null or empty pages and addresses give no evidence and leave the other sources to decide. Repeated
-rows count as often as they occur. Columns named like an output column are replaced.
+Null or empty pages and addresses give no evidence and leave the other sources to decide. Of equally likely
+languages the first in alphabetical order counts. Without labelled texts every language is null. Repeated rows count
+as often as they occur, and empty tables give no rows. Columns named like an output column are replaced.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tidyfeed.session import stage
 from tidyfeed.tables import read_table
 
-# Labelled texts learned from, per language, and the longest of them.
+# Different labelled texts learned from, per language, and the characters read of each.
 TEXTS_PER_LANGUAGE = 1_000
 LONGEST_LEARNED = 20_000
 BUCKETS = 1 << 16
@@ -61,13 +62,17 @@ class TextModel:
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> TextModel:
-    """Trigram models from a bounded sample of texts with known language."""
-    usable = labelled.filter(F.col(lang).isNotNull() & (F.length(text).between(1, LONGEST_LEARNED)))
+    """Trigram models from a bounded sample of texts with known language; without any, a model of no languages."""
+    usable = labelled.filter(F.col(lang).isNotNull() & (F.length(text) > 0)).select(lang, text, F.xxhash64(text).alias("_hash"))
     languages = sorted(row[0] for row in usable.select(lang).distinct().collect())
     counts = np.zeros((BUCKETS, len(languages)))
     for i, language in enumerate(languages):
-        sample = usable.filter(F.col(lang) == language).select(text).orderBy(F.xxhash64(text), text).limit(TEXTS_PER_LANGUAGE)
-        for row in sample.toLocalIterator():
+        # The texts are chosen by their hashes alone; only chosen ones move, and equal ones once.
+        own = usable.filter(F.col(lang) == language)
+        last = own.select("_hash").distinct().orderBy("_hash").limit(TEXTS_PER_LANGUAGE).agg(F.max("_hash")).first()[0]
+        part = F.substring(text, 1, LONGEST_LEARNED)
+        sample = own.filter(F.col("_hash") <= last).groupBy("_hash").agg(F.min(part).alias("part"))
+        for row in sample.select("part").toLocalIterator():
             counts[:, i] += np.bincount(trigram_buckets(row[0]), minlength=BUCKETS)
     smoothed = counts + 0.1
     return TextModel(tuple(languages), np.log(smoothed / smoothed.sum(axis=0)).astype(np.float32))
@@ -84,6 +89,10 @@ def identify(pages: DataFrame, model: TextModel, html: str = "html", url: str =
     ``text_language`` is what the text alone says, null without text.
     """
     languages = list(model.languages)
+    own_columns = [c for c in pages.columns if c not in (html, "language", "probability", "text_language")]
+    if not languages:
+        unknown = F.lit(None).cast("string")
+        return pages.select(*own_columns, unknown.alias("language"), F.lit(None).cast("double").alias("probability"), unknown.alias("text_language"))
     names = F.array(*map(F.lit, languages))
 
     @F.arrow_udf("array<double>")
@@ -91,7 +100,7 @@ def identify(pages: DataFrame, model: TextModel, html: str = "html", url: str =
         return pa.array([model.likelihoods(value.as_py() or "") for value in texts], pa.list_(pa.float64()))
 
     declared = F.lower(F.regexp_extract(F.coalesce(F.col(html), F.lit("")), r"(?is)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
-    read = pages.withColumns(
+    read = pages.select(*own_columns, html).withColumns(
         {"_text": likelihoods(F.regexp_replace(F.col(html), HIDDEN, " ")), "_declared": declared}
         | {f"_{name}": value for name, value in _address(F.col(url)).items()}
     ).drop(html)
@@ -116,16 +125,15 @@ def identify(pages: DataFrame, model: TextModel, html: str = "html", url: str =
     own = F.transform(names, lambda name: F.when(name == F.col("text_language"), -1.0).otherwise(0.0))
     joined = joined.withColumn("_prior", share(zip_sum(F.col("_suffix_n"), own), F.col("_all")))
     joined = joined.withColumn("_prior", share(zip_sum(F.col("_host_n"), own), F.col("_prior")))
-    # How often pages of each language carry this suffix or declaration; an absent one says nothing.
+    # How often pages of each language declare this one; an absent declaration says nothing. The suffix speaks through the prior.
     said = lambda key, counts: F.when(
         F.col(key) != "", F.zip_with(counts, F.col("_votes"), lambda n, all_: F.log((n + 0.5) / (all_ + 1)))
     ).otherwise(F.transform(names, lambda _: F.lit(0.0)))
     total = zip_sum(F.col("_text"), F.transform("_prior", lambda p: F.log(p)))
-    total = zip_sum(total, zip_sum(said("_declared", F.col("_declared_n")), said("_suffix", F.col("_suffix_n"))))
+    total = zip_sum(total, said("_declared", F.col("_declared_n")))
     out = joined.withColumn("_total", total).withColumn("language", best(F.col("_total")))
     weight = F.aggregate("_total", F.lit(0.0), lambda s, v: s + F.exp(v - F.array_max("_total")))
-    kept = [c for c in read.columns if not c.startswith("_") and c != "text_language"]
-    return out.withColumn("probability", 1 / weight).select(*kept, "language", "probability", "text_language")
+    return out.withColumn("probability", 1 / weight).select(*own_columns, "language", "probability", "text_language")
 
 
 def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -126,7 +126,8 @@ def judge(df: DataFrame, text: str = "text", lang: str = "lang", source: str = "
     false for those, and for texts with a ratio outside the limits of their language and source.
     """
     ratios = stage(with_ratios(text_counts(df, text)).drop(text), "quality-counts")
-    limits = group_limits(ratios, lang, source).withColumnsRenamed({lang: "_lang", source: "_source"})
+    # Once written, the limits have a known size, so that Spark broadcasts them unless there are very many groups.
+    limits = stage(group_limits(ratios, lang, source).withColumnsRenamed({lang: "_lang", source: "_source"}), "quality-limits")
     inside = F.lit(True)
     for name in RATIOS:
         inside &= F.coalesce(F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high")), F.lit(True))
