@@ -16,7 +16,7 @@ from tidyfeed.sinks.versions import old_versions
 from tidyfeed.sinks.stores import append_csv, overwrite_csv, read_csv_store, read_table_store, write_table
 from tidyfeed.sources.csvtext import csv_fields, csv_records
 from tidyfeed.sources.html import html_tables, page_links, row_cells, select_options
-from tidyfeed.sources.xlsx import sheet_grid
+from tidyfeed.sources.xlsx import sheet_rows
 from tidyfeed.tables import read_table, read_table_stream
 
 TEXTS = [
@@ -220,4 +220,4 @@ def test_worksheet_cells_without_references_follow_each_other():
     with zipfile.ZipFile(book, "w") as archive:
         for name, text in parts.items():
             archive.writestr(name, text)
-    assert sheet_grid(book.getvalue(), "S") == [["1", None, "2", "3"], ["4"]]
+    assert list(sheet_rows(book.getvalue(), "S")) == [["1", None, "2", "3"], ["4"]]

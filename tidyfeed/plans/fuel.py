@@ -28,6 +28,7 @@ from tidyfeed.sinks.stores import append_csv, empty_frame, read_csv_store, write
 from tidyfeed.sinks.versions import store_folder
 from tidyfeed.sources.fetch import Opener, fetch_manifest
 from tidyfeed.sources.html import grid_cells, headed_grid, with_grid
+from tidyfeed.sources.xlsx import workbook_rows
 from tidyfeed.tables import read_table
 
 # Report parameters, in their natural order.
@@ -42,6 +43,8 @@ REPORT_URL = "https://fuelprices.example.org/reports/{market}/{year}/{p}-{r}-{f}
 # Column dropped from every report, and the prefix of its footnote row.
 SUMMARY_COLUMN = "Average"
 FOOTNOTE_PREFIX = "Legend:"
+# Worksheet of the prices in workbooks.
+PRICE_SHEET = "Prices"
 
 STORE_COLUMNS = ["region", "price_date", "price", "year", "product", "report", "frequency", "url"]
 STORE_SCHEMA = (
@@ -177,7 +180,11 @@ def long_form(pages: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     a null date or price cell are dropped. Everything else keeps its null prices.
     With ``chosen``, only pages with its ``page_id`` values are parsed.
     """
-    t = page_tables(pages, chosen)
+    return table_prices(page_tables(pages, chosen))
+
+
+def table_prices(t: DataFrame) -> DataFrame:
+    """The long rows of price tables, given as ``header`` and ``body`` beside their report's parameters."""
     hdr, body = F.col("header"), F.col("body")
     label_header = F.get(hdr, 0)
     width = F.size(hdr)
@@ -232,6 +239,23 @@ def long_form(pages: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     )
 
 
+def file_prices(files: DataFrame) -> DataFrame:
+    """``(page_id, fetched_at, *STORE_COLUMNS, failed)`` of report files as the site serves them: web pages, and workbooks since 2015.
+
+    Files come with their report's parameters and their bytes as ``content``; workbooks are told by theirs. One that can't be
+    read to its end gives a single row with ``failed`` and no price, and leaves other files alone. A report covers a year at most, so
+    its table fits one row.
+    """
+    params = ["page_id", "url", "fetched_at", "year", "product", "report", "frequency"]
+    is_workbook = F.coalesce(F.substring("content", 1, 2) == F.lit(b"PK"), F.lit(False))
+    pages = files.where(~is_workbook).select(*params, F.lit(200).alias("status"), F.decode("content", "UTF-8").alias("html"))
+    rows = stage(workbook_rows(files.where(is_workbook), PRICE_SHEET, params, header_row(F.col("year"))), "workbook-rows")
+    read = rows.where("error IS NULL").groupBy(*params, "header").agg(F.array_sort(F.collect_list(F.struct("row_idx", "cells"))).alias("_rows"))
+    tables = read.select(*params, "header", F.col("_rows.cells").alias("body"))
+    prices = long_form(pages).unionByName(table_prices(tables)).withColumn("failed", F.lit(False))
+    return prices.unionByName(rows.where("error IS NOT NULL").select(*params, F.lit(True).alias("failed")), allowMissingColumns=True)
+
+
 def fuel_long_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long_form(read_table(spark, tables_dir, "fuel_pages")).drop("fetched_at")
 

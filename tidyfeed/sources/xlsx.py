@@ -1,10 +1,10 @@
-"""Worksheets of ``.xlsx`` workbooks read into grids and cells.
+"""Worksheets of ``.xlsx`` workbooks, read row by row.
 
-A workbook is a zip of XML parts, which Spark cannot open natively, so the decoding
-runs on the executors in ``mapInPandas`` (standard-library ``zipfile`` and
-``xml.etree``), one workbook per row; the resulting grid then goes through the same
-native heading and cell logic as HTML tables. Shared strings, inline strings,
-formula strings and plain values are read; a cell left out of the sheet is null.
+A workbook is a zip of XML parts, which Spark cannot open natively, so the decoding runs on the executors with the
+standard library. A sheet is unpacked and parsed as a stream: only its shared strings and a batch of rows are
+held at a time, however long it is. It is first read to its end without giving rows, so a damaged sheet gives one
+row with the error and none of its cells. Shared strings, inline strings, formula strings and plain values are
+read; a cell left out of the sheet is null.
 """
 
 from __future__ import annotations
@@ -12,22 +12,26 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyfeed.functions.text import strip_whitespace
-from tidyfeed.sources.html import grid_cells, headed_grid
+from tidyfeed.operators.arrays import explode_array
 
-_NS = {
-    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-    "p": "http://schemas.openxmlformats.org/package/2006/relationships",
-}
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_RELATION = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PACKAGE = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+# What unpacking and parsing raise on damaged files.
+DAMAGE = (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, ValueError, IndexError, EOFError, NotImplementedError)
+ROWS_PER_BATCH = 1000
+
+Row = list[str | None]
 
 
 def _column_index(letters: str) -> int:
@@ -37,88 +41,130 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+def _text(node: ET.Element) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
 
 
-def sheet_grid(data: bytes, sheet: str) -> list[list[str | None]] | None:
-    """Rows of one worksheet as lists of cell texts; None when the sheet is absent or the
-    bytes are not a workbook."""
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(data))
-        wb = ET.fromstring(zf.read("xl/workbook.xml"))
-        rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError):
-        return None
-    rid = None
-    for s in wb.iter(f"{{{_NS['m']}}}sheet"):
-        if s.get("name") == sheet:
-            rid = s.get(f"{{{_NS['r']}}}id")
-    if rid is None:
-        return None
-    target = None
-    for rel in rels.iter(f"{{{_NS['p']}}}Relationship"):
-        if rel.get("Id") == rid:
-            target = rel.get("Target")
-    if target is None:
-        return None
-    part = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-    shared: list[str] = []
-    if "xl/sharedStrings.xml" in zf.namelist():
-        shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{{{_NS['m']}}}si")]
-    rows: dict[int, dict[int, str | None]] = {}
-    r_idx = -1
-    for row in ET.fromstring(zf.read(part)).iter(f"{{{_NS['m']}}}row"):
-        # Rows and cells may leave out their reference; they then follow the one before.
-        r_idx = int(row.get("r", r_idx + 2)) - 1
-        cells = rows.setdefault(r_idx, {})
-        place = -1
-        for c in row.iter(f"{{{_NS['m']}}}c"):
-            m = _REF.match(c.get("r", ""))
-            place = _column_index(m.group(1)) if m else place + 1
-            kind = c.get("t")
-            v = c.find("m:v", _NS)
-            if kind == "s" and v is not None:
-                value = shared[int(v.text)]
-            elif kind == "inlineStr":
-                node = c.find("m:is", _NS)
-                value = _text(node) if node is not None else None
+def _elements(file: zipfile.ZipFile, part: str, name: str) -> Iterator[ET.Element]:
+    """The elements of one name of an XML part, each forgotten once it is used."""
+    with file.open(part) as stream:
+        events = ET.iterparse(stream, events=("start", "end"))
+        _, root = next(events)
+        parents = [root]
+        for event, node in events:
+            if event == "start":
+                parents.append(node)
             else:
-                value = v.text if v is not None else None
-            cells[place] = value
-    if not rows:
-        return []
-    grid = []
-    for r in range(max(rows) + 1):
-        cells = rows.get(r, {})
-        width = max(cells) + 1 if cells else 0
-        grid.append([cells.get(i) for i in range(width)])
-    return grid
-
-
-def workbook_grids(files: DataFrame, sheet: str, keep: list[str], content: str = "content") -> DataFrame:
-    """Add ``_grid`` (``array<array<string>>``) with the named sheet of every workbook row."""
-    fields = [f for f in files.schema.fields if f.name in keep]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", _grid array<array<string>>"
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for i, workbook in enumerate(pdf[content]):  # one at a time, as a grid can be far larger than its file
-                out = pdf[keep].iloc[i : i + 1].copy()
-                out["_grid"] = [sheet_grid(bytes(workbook), sheet) if workbook is not None else None]
-                yield out
-
-    return files.select(*keep, content).mapInPandas(decode, schema)
-
-
-def clean_grid(grid: Column) -> Column:
+                parents.pop()
+                if node.tag == _MAIN + name:
+                    yield node
+                    parents[-1].clear()
+
+
+def _sheet_part(file: zipfile.ZipFile, sheet: str) -> str:
+    """Name of the part that holds a worksheet."""
+    ids = [s.get(f"{_RELATION}id") for s in ET.fromstring(file.read("xl/workbook.xml")).iter(f"{_MAIN}sheet") if s.get("name") == sheet]
+    relations = {r.get("Id"): r.get("Target") for r in ET.fromstring(file.read("xl/_rels/workbook.xml.rels")).iter(f"{_PACKAGE}Relationship")}
+    if not ids:
+        raise KeyError(f"no sheet {sheet}")
+    target = relations[ids[-1]]
+    return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+
+
+def _value(cell: ET.Element, shared: list[str]) -> str | None:
+    if cell.get("t") == "inlineStr":
+        node = cell.find(f"{_MAIN}is")
+        return _text(node) if node is not None else None
+    value = cell.find(f"{_MAIN}v")
+    if value is None:
+        return None
+    return shared[int(value.text)] if cell.get("t") == "s" else value.text
+
+
+def sheet_rows(data: bytes, sheet: str) -> Iterator[Row]:
+    """The rows of a worksheet in order, empty ones for those left out. Raises one of ``DAMAGE`` if it can't be read."""
+    with zipfile.ZipFile(io.BytesIO(data)) as file:
+        part = _sheet_part(file, sheet)
+        shared = [_text(item) for item in _elements(file, "xl/sharedStrings.xml", "si")] if "xl/sharedStrings.xml" in file.namelist() else []
+        following = 0
+        for row in _elements(file, part, "row"):
+            # Rows and cells may leave out their reference; they then follow the one before.
+            place = int(row.get("r", following + 1)) - 1
+            if place < following:
+                raise ValueError("rows out of order")
+            yield from ([] for _ in range(place - following))
+            following = place + 1
+            cells: Row = []
+            for cell in row.iter(f"{_MAIN}c"):
+                match = _REF.match(cell.get("r", ""))
+                column = _column_index(match.group(1)) if match else len(cells)
+                cells += [None] * (column + 1 - len(cells))
+                cells[column] = _value(cell, shared)
+            yield cells
+
+
+def damage(data: bytes | None, sheet: str) -> str | None:
+    """Why a worksheet can't be read to its end; null if it can."""
+    try:
+        for _ in sheet_rows(data or b"", sheet):
+            pass
+    except DAMAGE as error:
+        return f"{type(error).__name__}: {error}"
+    return None
+
+
+def workbook_rows(files: DataFrame, sheet: str, keep: list[str], header_row: Column | int = 0, content: str = "content") -> DataFrame:
+    """``keep`` columns with ``row_idx, cells, header, error``: the rows after the heading row of each workbook's named sheet.
+
+    ``header`` is the heading row, which may be chosen by a Column over the kept columns. A workbook that can't be read gives one row, with
+    its ``error`` and no cells; a readable one gives rows only.
+    """
+    heading = header_row if isinstance(header_row, Column) else F.lit(header_row)
+    read = files.select(*keep, F.col(content).alias("_content"), heading.cast("int").alias("_heading"))
+    added = "row_idx int, cells array<string>, header array<string>, error string"
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in files.select(*keep).schema.fields), added])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int32(), pa.list_(pa.string()), pa.list_(pa.string()), pa.string()]
+        for batch in batches:
+            for i in range(batch.num_rows):
+                data, heading = batch["_content"][i].as_py(), batch["_heading"][i].as_py()
+
+                def out(found: list[tuple]) -> pa.RecordBatch:
+                    columns = [batch[name].take(pa.array([i] * len(found), pa.int64())) for name in keep]
+                    columns += [pa.array([row[k] for row in found], kind) for k, kind in enumerate(kinds)]
+                    return pa.record_batch(columns, [*keep, "row_idx", "cells", "header", "error"])
+
+                error = damage(data, sheet)
+                if error:
+                    yield out([(None, None, None, error)])
+                    continue
+                found, header = [], []
+                for place, cells in enumerate(sheet_rows(data, sheet)):
+                    if place == heading:
+                        header = cells
+                    elif place > heading:
+                        found.append((place - heading - 1, cells, header, None))
+                    if len(found) == ROWS_PER_BATCH:
+                        yield out(found)
+                        found = []
+                yield out(found)
+
+    named = lambda header: F.transform(clean_row(header), lambda text, i: F.coalesce(text, F.concat(F.lit("Unnamed: "), i.cast("string"))))
+    return read.mapInArrow(rows, schema).withColumns({"cells": clean_row(F.col("cells")), "header": named(F.col("header"))})
+
+
+def clean_row(row: Column) -> Column:
     """Cell texts trimmed (Unicode white space included), empty as null."""
-    return F.transform(grid, lambda row: F.transform(row, lambda v: F.nullif(strip_whitespace(v), F.lit(""))))
+    return F.transform(row, lambda text: F.nullif(strip_whitespace(text), F.lit("")))
 
 
 def excel_cells(files: DataFrame, sheet: str, header_row: Column | int, keep: list[str], content: str = "content") -> DataFrame:
-    """Cells of a named sheet of every workbook, headed at ``header_row`` (may be a Column
+    """Cells of a named sheet of every readable workbook, headed at ``header_row`` (may be a Column
     over the kept columns), with the same cell rules as HTML tables."""
-    grids = workbook_grids(files, sheet, keep, content).withColumn("_grid", clean_grid(F.col("_grid")))
-    header, body = headed_grid(F.col("_grid"), header_row)
-    return grid_cells(grids, header, body, 0, keep)
+    rows = workbook_rows(files, sheet, keep, header_row, content).where("error IS NULL")
+    cells = explode_array(rows, "header", "_text", *keep, "row_idx", "cells", "header", position="col_idx")
+    return cells.select(
+        *keep, F.lit(0).alias("table_idx"), "row_idx", F.col("col_idx").cast("int").alias("col_idx"), F.col("_text").alias("header"),
+        F.get("header", 0).alias("label_header"), F.get("cells", 0).alias("label"), F.get("cells", F.col("col_idx")).alias("value"),
+    )
