@@ -2,13 +2,14 @@
 
 import math
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from tidyfeed.plans import exports, futures, index_network, pump_prices
+from tidyfeed.plans import exports, fuel, futures, index_network, pump_prices
+from tidyfeed.tables import SCHEMAS
 
 STORE = "region string, price_date date, price double, year int, product string, report string, frequency string, url string"
 
@@ -165,3 +166,27 @@ def test_export_values(spark):
         want[region, period] = (sides["volume"], sides["price"], value, sum(year), len(year), value / before - 1 if before else None, value / total if total else None)
     frame = spark.createDataFrame(rows, "period date, region string, value double, product string, units string, report string, terminal string")
     same_rows({(r.region, r.period): tuple(r)[4:] for r in exports.values(frame).collect()}, want)
+
+
+def test_price_history_tells_what_was_known_when(spark):
+    """Pages bring, change, blank and leave out prices; two come at one time, and one has no rows at all."""
+    rng = np.random.default_rng(11)
+    pages, known = [], {}
+    for number in range(40):
+        url, at = f"u{number % 3}", datetime(2016, 3, 1 + number // 4)
+        cells = {(region, day): [None, "100", "101"][rng.integers(0, 3)] for region in "RST" for day in ("1/4", "1/11") if rng.random() < 0.7}
+        regions = [region for region in "RST" if any(region == r for r, _ in cells)] if number != 17 else []
+        rows = "".join(f"<tr><td>{r}</td>" + "".join(f"<td>{cells.get((r, day)) or ''}</td>" for day in ("1/4", "1/11")) + "</tr>" for r in regions)
+        html = f"<table><tr><th>Region</th><th>1/4</th><th>1/11</th></tr>{rows}</table>"
+        pages.append((number, url, "m", "Diesel", "Wholesale", "Weekly", 2016, at, 200, html))
+        if regions:
+            known[url, at] = {(r, date(2016, 1, int(day[2:]))): float(cells[r, day]) if cells.get((r, day)) else None for r in regions for day in ("1/4", "1/11")}
+    found = fuel.price_history(spark.createDataFrame(pages, SCHEMAS["fuel_pages"])).collect()
+    assert len({(r.url, r.region, r.price_date, r.valid_from) for r in found}) == len(found)
+    for moment in (datetime(2016, 3, 1 + i // 2, 12 * (i % 2)) for i in range(24)):
+        for url in ("u0", "u1", "u2"):
+            latest = max((at for u, at in known if u == url and at <= moment), default=None)
+            now = {(r.region, r.price_date): r.price for r in found if r.url == url and r.valid_from <= moment and (r.valid_to is None or moment < r.valid_to)}
+            assert now == known.get((url, latest), {}), (url, moment)
+    ends = {(r.url, r.region, r.price_date, r.valid_to): r.price for r in found}
+    assert not any((r.url, r.region, r.price_date, r.valid_from) in ends and ends[r.url, r.region, r.price_date, r.valid_from] == r.price for r in found)

@@ -22,11 +22,3 @@ def explode_array(df: DataFrame, array: Column | str, name: str, *keep: str | Co
     # Filter on the generator's own output, so the predicate cannot be pushed below it.
     out = df.select(*cols, F.posexplode_outer(arr).alias(pos, name)).where(F.col(pos).isNotNull())
     return out if position else out.drop(pos)
-
-
-def inline_array(df: DataFrame, array: Column | str, *keep: str | Column) -> DataFrame:
-    """One row per struct of ``array``, its fields as columns, with ``keep`` columns."""
-    arr = F.col(array) if isinstance(array, str) else array
-    cols = list(keep) or ["*"]
-    out = df.select(*cols, F.posexplode_outer(arr).alias("_pos", "_elem"))
-    return out.where(F.col("_pos").isNotNull()).select(*[c for c in out.columns if c not in ("_pos", "_elem")], "_elem.*")

@@ -1,38 +1,14 @@
-"""Cleaning and reshaping: tagging, renaming, junk-row filters, unpivot, type coercion, unions."""
+"""Cleaning and reshaping: junk-row filters, unpivot, typing with rejected values, unions, look-ups."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidyfeed.functions.dates import parse_date
-from tidyfeed.functions.numbers import to_number
-
-
-def tag_rows(df: DataFrame, **values) -> DataFrame:
-    """Add constant columns (a report's parameters, its url) to every row."""
-    return df.withColumns({k: F.lit(v) for k, v in values.items()})
-
-
-def rename_columns(df: DataFrame, names: Mapping[str, str] | Sequence[str]) -> DataFrame:
-    """Rename by name (a mapping) or by position (a full list of new names)."""
-    if isinstance(names, Mapping):
-        return df.withColumnsRenamed(dict(names))
-    return df.toDF(*names)
-
-
-def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
-    """Drop the named columns that are present; absent ones are ignored."""
-    return df.drop(*[c for c in cols if c in df.columns])
-
-
-def filter_equals(df: DataFrame, **values) -> DataFrame:
-    """Rows where every named column equals its value (a conjunction, compared exactly)."""
-    return df.where(reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in values.items()]))
+from tidyfeed.operators.arrays import explode_array
 
 
 def drop_junk_rows(df: DataFrame, column: str, labels: Sequence[str] = (), prefixes: Sequence[str] = ()) -> DataFrame:
@@ -46,27 +22,6 @@ def drop_junk_rows(df: DataFrame, column: str, labels: Sequence[str] = (), prefi
     return df.where(c.isNull() | ~junk)
 
 
-def drop_repeated_headers(cells: DataFrame, label: str = "label", label_header: str = "label_header") -> DataFrame:
-    """Remove rows whose first cell repeats the first heading (null-safe)."""
-    return cells.where(~F.col(label).eqNullSafe(F.col(label_header)))
-
-
-def drop_empty_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Remove rows whose cells are all null."""
-    return df.na.drop("all", subset=list(subset) if subset else None)
-
-
-def drop_incomplete_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Remove rows with any null cell."""
-    return df.na.drop("any", subset=list(subset) if subset else None)
-
-
-def drop_empty_cell_columns(cells: DataFrame, report: Sequence[str] = ("source_id", "table_idx")) -> DataFrame:
-    """On a cells table, drop columns that are empty within their own report only."""
-    w = Window.partitionBy(*report, "col_idx")
-    return cells.where(F.count("value").over(w) > 0)
-
-
 def filter_links(df: DataFrame, column: str, include: Sequence[str] = (), exclude: Sequence[str] = ()) -> DataFrame:
     """Case-sensitive substring filter: all of ``include`` present, none of ``exclude``."""
     c = F.col(column)
@@ -78,11 +33,6 @@ def filter_links(df: DataFrame, column: str, include: Sequence[str] = (), exclud
     return df.where(cond)
 
 
-def filter_date_range(df: DataFrame, column: str, low: str, high: str) -> DataFrame:
-    """Inclusive bounds."""
-    return df.where(F.col(column).between(F.lit(low).cast("date"), F.lit(high).cast("date")))
-
-
 def route_rows(df: DataFrame, column: str, codes: Sequence[str], inside: str, outside: str, name: str = "route") -> DataFrame:
     """Label each row by membership of ``column`` in a code list (exact case)."""
     return df.withColumn(name, F.when(F.col(column).isin(list(codes)), F.lit(inside)).otherwise(F.lit(outside)))
@@ -101,23 +51,26 @@ def unpivot(df: DataFrame, ids: Sequence[str], values: Sequence[str] | None, var
     return df.unpivot([quoted(c) for c in ids], [quoted(c) for c in values], variable, value)
 
 
-def apply_schema(df: DataFrame, schema: T.StructType, date_formats: Sequence[str] = ("yyyy-MM-dd",)) -> DataFrame:
-    """Coerce text columns to a schema; values that do not parse become null."""
+def apply_types(rows: DataFrame, parsers: Mapping[str, Callable[[Column], Column]], rejected: str | None = None) -> DataFrame:
+    """Text columns replaced by what their parsers make of them; a text that doesn't parse becomes null.
+
+    With ``rejected`` that column lists the texts lost this way, as ``array<struct<column_name, value>>``, so that
+    they can be kept for review (see :func:`rejected_values`). No row is dropped.
+    """
+    typed = {name: parse(F.col(name)) for name, parse in parsers.items()}
+    if rejected:
+        lost = [
+            F.when(F.col(name).isNotNull() & value.isNull(), F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")))
+            for name, value in typed.items()
+        ]
+        typed[rejected] = F.array_compact(F.array(*lost))
+    return rows.withColumns(typed)
 
-    def coerce(field: T.StructField) -> Column:
-        c = F.col(field.name)
-        src = df.schema[field.name].dataType
-        if isinstance(src, T.StringType):
-            if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-                return to_number(c).cast(field.dataType)
-            if isinstance(field.dataType, (T.IntegerType, T.LongType, T.ShortType)):
-                n = to_number(c)
-                return F.when(n == F.floor(n), n.cast(field.dataType))
-            if isinstance(field.dataType, T.DateType):
-                return parse_date(c, date_formats)
-        return c.try_cast(field.dataType)
 
-    return df.select(*[coerce(f).alias(f.name) if f.name in df.columns else F.col(c) for f in schema.fields for c in [f.name]])
+def rejected_values(rows: DataFrame, keys: Sequence[str], rejected: str = "rejected") -> DataFrame:
+    """``keys, column_name, value, cells``: how often each rejected text occurs per key."""
+    cells = explode_array(rows.select(*keys, rejected), rejected, "_cell", *keys).select(*keys, "_cell.*")
+    return cells.groupBy(*keys, "column_name", "value").agg(F.count(F.lit(1)).alias("cells"))
 
 
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
@@ -135,30 +88,6 @@ def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), cast)
 
 
-def dedupe_and_extend(df: DataFrame, key: str, position: str, extras: DataFrame | None = None) -> DataFrame:
-    """Distinct ``key`` values in first-seen order, then ``extras`` appended as they are.
-
-    The result carries a fresh 0-based ``position``. Deduplication is one aggregation
-    (the smallest position per key), so repeated keys collapse map-side.
-    """
-    firsts = df.groupBy(key).agg(F.min(position).alias("_first"))
-    ranked = firsts.select(key, F.struct(F.lit(0), F.col("_first")).alias("_order"))
-    if extras is not None:
-        ranked = ranked.unionByName(extras.select(key, F.struct(F.lit(1), F.col(position)).alias("_order")))
-    w = Window.orderBy("_order")
-    return ranked.select((F.row_number().over(w) - 1).cast("int").alias(position), key)
-
-
-def sort_by(df: DataFrame, *keys: Column) -> DataFrame:
-    """Order by the given keys (callers pass ``asc_nulls_last`` and tie-breakers)."""
-    return df.orderBy(*keys)
-
-
-def limit_rows(df: DataFrame, n: int, *order: Column) -> DataFrame:
-    """The first ``n`` rows in a stated order (a preview or trial run)."""
-    return df.orderBy(*order).limit(n)
-
-
 def lookup_join(df: DataFrame, dim: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Left equi-join to a dimension, keeping both key columns; unmatched rows get nulls.
 

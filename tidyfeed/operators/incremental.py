@@ -98,13 +98,6 @@ def skip_fetched(manifest: DataFrame, held: DataFrame, key: str | Sequence[str])
     return manifest.join(held.select(*keys).distinct(), keys, "left_anti")
 
 
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values of one column, null included; an unknown column is an error."""
-    if column not in df.columns:
-        raise ValueError(f"unknown column: {column}")
-    return df.select(column).distinct()
-
-
 def high_watermark(df: DataFrame, column: str, default: str = "1990-01-01") -> DataFrame:
     """One row ``(mark, mode)``: the largest non-null value with mode ``append``, else
     ``default`` with mode ``replace`` (empty store, or only null values)."""

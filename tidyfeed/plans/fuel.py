@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from tidyfeed.functions.dates import complete_date, month_start, us_date
 from tidyfeed.functions.numbers import to_number
 from tidyfeed.operators.arrays import explode_array
-from tidyfeed.session import spread, stage
+from tidyfeed.operators.clean import apply_types
 from tidyfeed.operators.incremental import high_watermark, new_rows, skip_fetched
 from tidyfeed.operators.manifest import fill_template, param_grid
+from tidyfeed.session import spread, stage
 from tidyfeed.sinks.stores import append_csv, empty_frame, read_csv_store, write_table
 from tidyfeed.sinks.versions import store_folder
 from tidyfeed.sources.fetch import Opener, fetch_manifest
@@ -183,8 +184,10 @@ def long_form(pages: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     return table_prices(page_tables(pages, chosen))
 
 
-def table_prices(t: DataFrame) -> DataFrame:
-    """The long rows of price tables, given as ``header`` and ``body`` beside their report's parameters."""
+def table_prices(t: DataFrame, rejected: str | None = None) -> DataFrame:
+    """The long rows of price tables, given as ``header`` and ``body`` beside their report's parameters.
+
+    ``rejected`` names a column for the texts that are no price."""
     hdr, body = F.col("header"), F.col("body")
     label_header = F.get(hdr, 0)
     width = F.size(hdr)
@@ -225,18 +228,19 @@ def table_prices(t: DataFrame) -> DataFrame:
         .when(F.col("frequency") == "Monthly", month_start(heading, F.col("year")))
         .otherwise(complete_date(heading, F.col("year")))
     )
-    return pairs.select(
+    texts = pairs.select(
         "page_id",
         "fetched_at",
         region.alias("region"),
         price_date.alias("price_date"),
-        to_number(cell).alias("price"),
+        cell.alias("price"),
         F.col("year").cast("int").alias("year"),
         "product",
         "report",
         "frequency",
         "url",
     )
+    return apply_types(texts, {"price": to_number}, rejected)
 
 
 def file_prices(files: DataFrame) -> DataFrame:
@@ -382,6 +386,35 @@ def repair_fuel_store(pages: DataFrame, store_path: str) -> DataFrame:
     return counts
 
 
+def price_history(pages: DataFrame) -> DataFrame:
+    """``url, region, price_date, price, valid_from, valid_to``: every value that each price has had over successive fetches.
+
+    A version begins with the page that brings it and ends with the next page of its url that changes it or leaves it out,
+    which needs each page's successor and each price's predecessor: two windows, over a url's pages and over a
+    price's values. The versions valid at any moment are the prices of each url's latest page until then.
+    """
+    key = ["url", "region", "price_date"]
+    rows = long_form(pages).where("region IS NOT NULL AND price_date IS NOT NULL")
+    values = rows.groupBy(*key, "fetched_at", "page_id").agg(F.max("price").alias("price"))
+    values = stage(values, "fetched-prices")
+    # One page a moment: the largest page_id. Its place among the url's pages tells whether a price skipped one.
+    chosen = values.groupBy("url", "fetched_at").agg(F.max("page_id").alias("page_id"))
+    line = Window.partitionBy("url").orderBy("fetched_at")
+    placed = chosen.select("page_id", F.row_number().over(line).alias("_place"), F.lead("fetched_at").over(line).alias("_next"))
+    held = values.join(placed, "page_id")
+    own = Window.partitionBy(*key).orderBy("_place")
+    goes_on = (F.lag("_place").over(own) == F.col("_place") - 1) & F.lag("price").over(own).eqNullSafe(F.col("price"))
+    versions = held.withColumn("_version", F.sum(F.when(goes_on, 0).otherwise(1)).over(own))
+    return versions.groupBy(*key, "_version").agg(
+        F.max("price").alias("price"), F.min("fetched_at").alias("valid_from"), F.max_by("_next", "_place").alias("valid_to")
+    ).drop("_version")
+
+
+def fuel_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every fuel price, with the time it held."""
+    return price_history(read_table(spark, tables_dir, "fuel_pages"))
+
+
 def price_revisions(pages: DataFrame, store: DataFrame) -> DataFrame:
     """Keys whose latest fetched prices differ from the stored ones (distinct, non-null, sorted).
 

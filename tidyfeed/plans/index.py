@@ -79,7 +79,8 @@ def price_panel(member_rows: DataFrame, bars: DataFrame, start: str = RANGE_STAR
     m = member_rows.select("file_id", add_suffix(F.col("symbol"), TICKER_SUFFIX).alias("symbol"), F.col("constituent_name").alias("company"))
     with_data = m.join(status.where("ok").select("file_id", "symbol").distinct(), ["file_id", "symbol"], "left_semi")
     facts = (
-        bars.where(F.col("bar_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        bars.join(with_data.select(F.col("symbol").alias("ticker")).distinct(), "ticker", "left_semi")
+        .where(F.col("bar_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
         .distinct()
         .select(F.col("ticker").alias("symbol"), F.col("bar_date").alias("date"), *BAR_COLUMNS)
     )

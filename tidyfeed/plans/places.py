@@ -68,7 +68,8 @@ def places(responses: DataFrame) -> DataFrame:
         "latitude",
         "longitude",
     )
-    codes = provinces(responses).select("code", F.col("term").alias("abbrev"), "description")
+    # Once written, the list has a known size; Spark then broadcasts it if it is small, as the places pile up on a dozen codes.
+    codes = stage(provinces(responses).select("code", F.col("term").alias("abbrev"), "description"), "province-codes")
     joined = lookup_join(flat, codes, "province_code", "code")
     return joined.select(
         "name", "status", "concise", "location", "province_code", "latitude", "longitude", "code", "abbrev", "description",
