@@ -52,6 +52,7 @@ EXTRA_RULES = (
     Rule("repository_token", r"github_pat_[0-9A-Za-z_]{22,}"),
 )
 RULES = BASE_RULES + EXTRA_RULES
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
 def trigram_query(pattern: str) -> list | str | None:
@@ -110,26 +111,45 @@ def candidates(index: DataFrame, queries: dict[str, list | str]) -> DataFrame:
     return held.select("key", rules.alias("rules")).filter(F.size("rules") > 0)
 
 
+def in_blocks(items: Column) -> Column:
+    """An array cut into about as many blocks as each has items.
+
+    Appending copies the array so far. With lists per block, a text of many secrets takes little longer for each of them.
+    """
+
+    def cut(whole: Column) -> Column:
+        width = F.greatest(F.ceil(F.sqrt(F.size(whole))).cast("int"), F.lit(1))
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), width), lambda start: F.slice(whole, start, width))
+
+    return F.transform(F.array(items), cut)[0]
+
+
 def spans_of(text: Column, rule: Rule, order: int) -> Column:
     """Array of ``start, kind order, end, kind`` of a rule's matches, in code points, end exclusive."""
     pattern = F.lit(rule.pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     judged = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else found
     pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("before"), found.alias("hit"), judged.alias("judged"))
-    empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-    begin = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+    sizes = F.transform(pieces, lambda piece: F.struct(*(F.length(piece[name]).alias(name) for name in ("before", "hit", "judged"))))
+    empty = F.array().cast(SPANS)
 
     def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["before"])
-        end = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
+        start = state["at"] + piece["before"]
+        end = start + F.coalesce(piece["hit"], F.lit(0))
         span = F.struct(start.alias("start"), F.lit(order).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        good = F.coalesce(F.length(piece["judged"]) >= rule.least, F.lit(False))
+        good = F.coalesce(piece["judged"] >= rule.least, F.lit(False))
         return F.struct(end.alias("at"), F.when(good, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
+    def block_step(state: Column, block: Column) -> Column:
+        join = lambda last: F.struct(last["at"].alias("at"), F.array_append(state["blocks"], last["spans"]).alias("blocks"))
+        return F.aggregate(block, F.struct(state["at"].alias("at"), empty.alias("spans")), step, join)
+
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+    spans = F.aggregate(in_blocks(sizes), begin, block_step, lambda state: F.flatten(state["blocks"]))
     # A single character class needs no look at its short runs: only texts with a long enough one are taken apart.
     long_run = re.fullmatch(r"(\[[^\]]+\])\+", rule.pattern)
     likely = F.regexp_like(text, F.lit(f"{long_run[1]}{{{rule.least}}}" if long_run else rule.pattern))
-    return F.when(likely, F.aggregate(pieces, begin, step, lambda state: state["spans"])).otherwise(empty)
+    return F.when(likely, spans).otherwise(empty)
 
 
 def find_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", rules: tuple[Rule, ...] = RULES, into: str = "secrets") -> DataFrame:
@@ -146,7 +166,7 @@ def find_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", rules:
     for order, rule in enumerate(rules):
         found = spans_of(content, rule, order)
         spans.append(F.when(F.array_contains("_rules", rule.kind), found) if rule.kind in indexed else found)
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
+    none = F.array().cast(SPANS)
     out = df.withColumn(into, F.sort_array(F.concat(*(F.coalesce(found, none) for found in spans))))
     return out.drop("_rules")
 
@@ -154,18 +174,29 @@ def find_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", rules:
 def redact(df: DataFrame, text: str = "text", spans: str = "secrets", mark: str = "[secret]") -> DataFrame:
     """Replace the given spans of a text by ``mark``; overlapping spans give one mark."""
     content = F.col(text)
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    no_parts = F.array().cast("array<string>").alias("parts")
 
     def step(state: Column, span: Column) -> Column:
         apart = span["start"] >= state["at"]
-        kept = F.substring(content, state["at"] + 1, span["start"] - state["at"])
+        kept = F.substring(state["stretch"], state["at"] - state["from"] + 1, span["start"] - state["at"])
         return F.struct(
             F.greatest(state["at"], span["end"]).alias("at"),
             F.when(apart, F.concat(state["parts"], F.array(kept, F.lit(mark)))).otherwise(state["parts"]).alias("parts"),
+            state["from"].alias("from"),
+            state["stretch"].alias("stretch"),
         )
 
+    def block_step(state: Column, block: Column) -> Column:
+        # Places are counted from the start of a string, so each block looks only at its own stretch of the text.
+        last = F.array_max(F.transform(block, lambda span: span["start"]))
+        stretch = F.substring(content, state["at"] + 1, F.greatest(last - state["at"], F.lit(0)))
+        begin = F.struct(state["at"].alias("at"), no_parts, state["at"].alias("from"), stretch.alias("stretch"))
+        join = lambda end: F.struct(end["at"].alias("at"), F.array_append(state["parts"], F.array_join(end["parts"], "")).alias("parts"))
+        return F.aggregate(block, begin, step, join)
+
     rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(content, state["at"] + 1, F.length(content)))
-    return df.withColumn(text, F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, rest)).otherwise(content))
+    masked = F.aggregate(in_blocks(F.col(spans)), F.struct(F.lit(0).alias("at"), no_parts), block_step, rest)
+    return df.withColumn(text, F.when(F.size(spans) > 0, masked).otherwise(content))
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
