@@ -196,7 +196,8 @@ def redact(df: DataFrame, text: str = "text", spans: str = "secrets", mark: str
 
     rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(content, state["at"] + 1, F.length(content)))
     masked = F.aggregate(in_blocks(F.col(spans)), F.struct(F.lit(0).alias("at"), no_parts), block_step, rest)
-    return df.withColumn(text, F.when(F.size(spans) > 0, masked).otherwise(content))
+    # A generator keeps Spark from moving these nested lambdas into a later Python function, where it can't evaluate them.
+    return df.withColumn(text, F.explode_outer(F.array(F.when(F.size(spans) > 0, masked).otherwise(content))))
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
