@@ -54,6 +54,9 @@ STORE_SCHEMA = (
 )
 # Load order of fetches.
 FETCH_ORDER = ["fetched_at", "page_id"]
+# Pages that one task parses, or whose rows it compares.
+PAGES_PER_TASK = 1000
+
 # Stored rows can only equal a batch row of the same report, so the store is cut to the
 # batch's reports (and years) before it is compared.
 PRUNE_ON = ["year", "url"]
@@ -66,8 +69,18 @@ def header_row(year: Column) -> Column:
 
 def successful(pages: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Status-200 fetches, spread over the cores before their pages are parsed; with ``chosen``, only its page ids."""
-    fetched = spread(pages.where(F.col("status") == 200))
-    return fetched if chosen is None else fetched.join(chosen.select("page_id"), "page_id", "left_semi")
+    fetched = pages.where(F.col("status") == 200)
+    if chosen is not None:
+        fetched = fetched.join(chosen.select("page_id"), "page_id", "left_semi")
+    return spread(fetched, PAGES_PER_TASK)
+
+
+def together(pages: DataFrame) -> list[int | str]:
+    """How the rows of pages are dealt before they are compared: the number of tasks and the columns.
+
+    A page lists a region's prices side by side, so they travel in long runs that differ in date and price only."""
+    tasks = -(-pages.count() // PAGES_PER_TASK)
+    return [max(tasks, pages.sparkSession.sparkContext.defaultParallelism), "url", "region"]
 
 
 # ---------------------------------------------------------------- manifest
@@ -272,10 +285,8 @@ def added_rows(pages: DataFrame, store: DataFrame) -> DataFrame:
 
     A row is new when neither the store nor an earlier fetch holds an equal row
     (all eight columns, null matching null); every copy within its fetch is added.
-    The comparison reads the batch twice, so the parsed rows are staged first and
-    the pages are parsed once.
     """
-    return new_rows(stage(long_form(pages), "fuel-long-form"), store, STORE_COLUMNS, order=FETCH_ORDER, prune_on=PRUNE_ON)
+    return new_rows(long_form(pages), _of_years(store, pages), STORE_COLUMNS, order=FETCH_ORDER, together=together(pages))
 
 
 def fuel_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -478,7 +489,7 @@ def load_fuel_prices(pages: DataFrame, store_path: str, fmt: str = "parquet") ->
     spark = pages.sparkSession
     stored = read_csv_store(spark, store_path, STORE_SCHEMA) if fmt == "csv" else stored_prices(spark, store_path)
     rows = stage(long_form(pages), "fuel-long-form")
-    added = stage(new_rows(rows, _of_years(stored, rows), STORE_COLUMNS, order=FETCH_ORDER, prune_on=PRUNE_ON), "fuel-added")
+    added = stage(new_rows(rows, _of_years(stored, pages), STORE_COLUMNS, order=FETCH_ORDER, together=together(pages)), "fuel-added")
     if fmt == "parquet":
         _append_prices(added, store_path)
     elif not added.isEmpty():
@@ -486,9 +497,9 @@ def load_fuel_prices(pages: DataFrame, store_path: str, fmt: str = "parquet") ->
     return _row_counts(successful(pages).select("page_id", "url"), rows, added)
 
 
-def _of_years(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Stored rows between the first and the last year of ``rows``, or without a year; other years' folders stay unread."""
-    first, last = rows.agg(F.min("year"), F.max("year")).first()
+def _of_years(stored: DataFrame, pages: DataFrame) -> DataFrame:
+    """Stored rows between the first and the last year of ``pages``, or without a year; other years' folders stay unread."""
+    first, last = pages.agg(F.min("year"), F.max("year")).first()
     return stored.where(F.col("year").isNull() | F.col("year").between(F.lit(first), F.lit(last)))
 
 
@@ -520,7 +531,7 @@ def run_fuel_job(
         F.current_timestamp().cast("timestamp_ntz").alias("fetched_at"), F.decode("content", "UTF-8").alias("html"),
     )
     rows = stage(long_form(pages), "fuel-long-form")
-    added = stage(new_rows(rows, stored.where(years), STORE_COLUMNS, prune_on=PRUNE_ON) if plan.dedupe else rows, "fuel-added")
+    added = stage(new_rows(rows, stored.where(years), STORE_COLUMNS, together=together(pages)) if plan.dedupe else rows, "fuel-added")
     _append_prices(added, store_path)
     return _row_counts(pages.select("page_id", "url", "status", "error"), rows, added).drop("page_id")
 
