@@ -22,7 +22,7 @@ from tidyfeed.functions.dates import complete_date, month_start, us_date
 from tidyfeed.functions.numbers import to_number
 from tidyfeed.operators.arrays import explode_array
 from tidyfeed.operators.clean import apply_types
-from tidyfeed.operators.incremental import high_watermark, new_rows, skip_fetched
+from tidyfeed.operators.incremental import high_watermark, mark_new, new_rows, skip_fetched
 from tidyfeed.operators.manifest import fill_template, param_grid
 from tidyfeed.session import spread, stage
 from tidyfeed.sinks.stores import append_csv, empty_frame, read_csv_store, write_table
@@ -57,10 +57,6 @@ FETCH_ORDER = ["fetched_at", "page_id"]
 # Pages that one task parses, or whose rows it compares.
 PAGES_PER_TASK = 1000
 
-# Stored rows can only equal a batch row of the same report, so the store is cut to the
-# batch's reports (and years) before it is compared.
-PRUNE_ON = ["year", "url"]
-
 
 def header_row(year: Column) -> Column:
     """0-based heading row: the 1st row in 2015 and 2016, the 3rd otherwise."""
@@ -300,10 +296,9 @@ def fuel_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per successful fetch: rows extracted, already stored and added."""
     pages = read_table(spark, tables_dir, "fuel_pages")
     store = read_table(spark, tables_dir, "fuel_store")
-    rows = stage(long_form(pages), "fuel-long-form")
-    extracted = rows.groupBy("page_id").agg(F.count(F.lit(1)).alias("extracted"))
-    added = new_rows(rows, store, STORE_COLUMNS, order=FETCH_ORDER, prune_on=PRUNE_ON).groupBy("page_id").agg(F.count(F.lit(1)).alias("added"))
-    out = successful(pages).select("page_id", "url").join(extracted, "page_id", "left").join(added, "page_id", "left")
+    rows = mark_new(long_form(pages), _of_years(store, pages), STORE_COLUMNS, together(pages), FETCH_ORDER)
+    counts = rows.groupBy("page_id").agg(F.count(F.lit(1)).alias("extracted"), F.count_if("_new").alias("added"))
+    out = pages.where("status = 200").select("page_id", "url").join(counts, "page_id", "left")
     e = F.coalesce(F.col("extracted"), F.lit(0)).cast("long")
     a = F.coalesce(F.col("added"), F.lit(0)).cast("long")
     return out.select("page_id", "url", e.alias("extracted"), (e - a).alias("already_stored"), a.alias("added"))
