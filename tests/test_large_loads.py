@@ -1,11 +1,13 @@
 """What keeps loads of many pages cheap: rows move once, tasks stay short, files stay small."""
 
+import os
 
 from pyspark.sql import functions as F
 
 from tidyfeed.operators.incremental import new_rows
 from tidyfeed.plans import fuel
 from tidyfeed.session import spread
+from tidyfeed.sinks.stores import append_csv, read_csv_store
 
 # Made up for the test: one weekly report page.
 PAGE = "<table><tr><td>x</td></tr><tr><td>x</td></tr><tr><th>City</th><th>1/3</th></tr><tr><td>Arden</td><td>99.5</td></tr></table>"
@@ -41,3 +43,12 @@ def test_dealt_rows_are_compared_like_joined_ones(spark):
 
 def test_more_pages_get_more_tasks(spark):
     assert spread(spark.range(0, 300, 1, 1), rows_per_task=3).rdd.getNumPartitions() == 100
+
+
+def test_csv_store_takes_little_room_and_keeps_plain_files(spark, tmp_path):
+    store = str(tmp_path / "store")
+    rows = spark.range(20_000).select(F.lit("https://example.org/reports/diesel-retail-weekly-2014.htm").alias("url"), "id")
+    rows.limit(1).write.option("header", "true").csv(store)
+    append_csv(rows, store)
+    assert sum(os.path.getsize(f"{store}/{name}") for name in os.listdir(store)) < 20_000 * 60 / 5
+    assert read_csv_store(spark, store, "url string, id long").count() == 20_001
