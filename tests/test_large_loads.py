@@ -34,6 +34,13 @@ def test_rows_move_once_to_be_compared_with_the_store(spark):
     assert sorted((r.url, r.page_id) for r in added.collect()) == [("u0", 0), ("u1", 1)]
 
 
+def test_revisions_list_both_sides(spark):
+    pages, store = _tables(spark)
+    held = store.withColumn("price_date", F.lit("2014-01-03").cast("date"))
+    found = fuel.price_revisions(pages, held.unionByName(held.withColumn("price", F.lit(99.5)))).collect()
+    assert [(r.url, r.stored_prices, r.fetched_prices) for r in found] == [("u0", [1.0, 99.5], [99.5])]
+
+
 def test_dealt_rows_are_compared_like_joined_ones(spark):
     batch = spark.createDataFrame([("x", None, 1), ("x", None, 1), ("x", None, 2), ("y", 1, 2), ("z", 2, 3)], "v string, k int, load int")
     store = spark.createDataFrame([("z", 2), ("z", 2)], "v string, k int")

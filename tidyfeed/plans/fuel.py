@@ -424,22 +424,21 @@ def fuel_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_revisions(pages: DataFrame, store: DataFrame) -> DataFrame:
     """Keys whose latest fetched prices differ from the stored ones (distinct, non-null, sorted).
 
-    Both sides are tagged and grouped once by key; ``collect_set`` merges map-side, so
-    repeated rows do not travel and a list only grows with distinct prices.
+    Both sides are tagged and dealt by report and region. There each price is marked with the sides that hold it, and lists are only
+    made for keys with a price that one side lacks.
     """
     key = ["region", "price_date", "product", "report", "frequency", "url"]
-    latest = latest_fetches(pages)
-    fetched = long_form(pages, latest).select(*key, "price", F.lit(False).alias("_stored"))
-    held = _of_urls(store, latest, "left_semi").select(*key, "price", F.lit(True).alias("_stored"))
-    both = fetched.unionByName(held).where(F.col("region").isNotNull() & F.col("price_date").isNotNull())
-    g = both.groupBy(*key).agg(
-        F.array_sort(F.collect_set(F.when(F.col("_stored"), F.col("price")))).alias("stored_prices"),
-        F.array_sort(F.collect_set(F.when(~F.col("_stored"), F.col("price")))).alias("fetched_prices"),
-        F.max(F.col("_stored").cast("int")).alias("_s"),
-        F.min(F.col("_stored").cast("int")).alias("_f"),
-    )
-    return g.where((F.col("_s") == 1) & (F.col("_f") == 0) & (F.col("stored_prices") != F.col("fetched_prices"))).select(
-        *key, "stored_prices", "fetched_prices"
+    fetched = long_form(pages, latest_fetches(pages)).select(*key, "price", F.lit(0).alias("_s"), F.lit(1).alias("_f"))
+    both = fetched.unionByName(store.select(*key, "price", F.lit(1).alias("_s"), F.lit(0).alias("_f")))
+    known = both.where("region IS NOT NULL AND price_date IS NOT NULL").repartition(*together(pages))
+    prices = known.groupBy(*key, "price").agg(F.max("_s").alias("_s"), F.max("_f").alias("_f"))
+    of_key = Window.partitionBy(*key)
+    one_sided = F.when(F.col("price").isNotNull() & (F.col("_s") != F.col("_f")), 1).otherwise(0)
+    sides = {"_stored": F.col("_s"), "_fetched": F.col("_f"), "_differ": one_sided}
+    differing = prices.withColumns({name: F.max(side).over(of_key) for name, side in sides.items()}).where("_stored + _fetched + _differ = 3")
+    return differing.groupBy(*key).agg(
+        F.array_sort(F.collect_list(F.when(F.col("_s") == 1, F.col("price")))).alias("stored_prices"),
+        F.array_sort(F.collect_list(F.when(F.col("_f") == 1, F.col("price")))).alias("fetched_prices"),
     )
 
 
