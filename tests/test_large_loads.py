@@ -34,6 +34,14 @@ def test_rows_move_once_to_be_compared_with_the_store(spark):
     assert sorted((r.url, r.page_id) for r in added.collect()) == [("u0", 0), ("u1", 1)]
 
 
+def test_repair_moves_rows_once(spark):
+    pages, store = _tables(spark)
+    repaired = fuel.repaired_store(pages, store)
+    # The latest page of each url is looked up by a shuffle of its own and a join of page numbers.
+    assert "SortMergeJoin" not in repaired._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.url, r.price) for r in repaired.collect()) == [("u0", 99.5), ("u1", 99.5)]
+
+
 def test_revisions_list_both_sides(spark):
     pages, store = _tables(spark)
     held = store.withColumn("price_date", F.lit("2014-01-03").cast("date"))

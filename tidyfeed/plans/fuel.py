@@ -355,18 +355,15 @@ def fuel_store_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.where(F.col("copies") > 1)
 
 
-def _of_urls(store: DataFrame, reports: DataFrame, how: str) -> DataFrame:
-    """Stored rows whose url is (``left_semi``) or is not (``left_anti``) among ``reports``; null matches null."""
-    return store.join(reports.select(F.col("url").alias("_url")), F.col("url").eqNullSafe(F.col("_url")), how)
-
-
 def repaired_store(pages: DataFrame, store: DataFrame) -> DataFrame:
     """The store with every report's rows replaced by those of its latest fetch, and equal rows kept once.
 
-    A report whose latest fetch gives no rows keeps its stored ones."""
-    current = stage(long_form(pages, latest_fetches(pages)).select(*STORE_COLUMNS), "fuel-current")
-    kept = _of_urls(store, current.select("url").distinct(), "left_anti")
-    return kept.select(*STORE_COLUMNS).unionByName(current).distinct()
+    A report whose latest fetch gives no rows keeps its stored ones. All rows move once, report by report."""
+    current = long_form(pages, latest_fetches(pages)).select(*STORE_COLUMNS, F.lit(1).alias("_current"))
+    both = current.unionByName(store.select(*STORE_COLUMNS, F.lit(0).alias("_current")))
+    once = both.repartition(*together(pages)[:2]).groupBy(*STORE_COLUMNS).agg(F.max("_current").alias("_current"))
+    fetched = F.max("_current").over(Window.partitionBy("url"))
+    return once.withColumn("_fetched", fetched).where("_current = _fetched").select(*STORE_COLUMNS)
 
 
 def fuel_store_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
