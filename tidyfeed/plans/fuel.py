@@ -398,13 +398,13 @@ def price_history(pages: DataFrame) -> DataFrame:
     """
     key = ["url", "region", "price_date"]
     rows = long_form(pages).where("region IS NOT NULL AND price_date IS NOT NULL")
-    values = rows.groupBy(*key, "fetched_at", "page_id").agg(F.max("price").alias("price"))
+    values = rows.repartition(*together(pages)).groupBy(*key, "fetched_at", "page_id").agg(F.max("price").alias("price"))
     values = stage(values, "fetched-prices")
     # One page a moment: the largest page_id. Its place among the url's pages tells whether a price skipped one.
     chosen = values.groupBy("url", "fetched_at").agg(F.max("page_id").alias("page_id"))
     line = Window.partitionBy("url").orderBy("fetched_at")
     placed = chosen.select("page_id", F.row_number().over(line).alias("_place"), F.lead("fetched_at").over(line).alias("_next"))
-    held = values.join(placed, "page_id")
+    held = values.join(placed, "page_id").repartition(*together(pages))
     own = Window.partitionBy(*key).orderBy("_place")
     goes_on = (F.lag("_place").over(own) == F.col("_place") - 1) & F.lag("price").over(own).eqNullSafe(F.col("price"))
     versions = held.withColumn("_version", F.sum(F.when(goes_on, 0).otherwise(1)).over(own))
