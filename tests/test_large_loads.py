@@ -1,6 +1,7 @@
 """What keeps loads of many pages cheap: rows move once, tasks stay short, files stay small."""
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from tidyfeed.plans import fuel
 from tidyfeed.session import spread
 from tidyfeed.sinks.stores import append_csv, read_csv_store
 from tidyfeed.sources import xlsx
+from tidyfeed.sources.fetch import fetch_manifest
 
 # Made up for the test: one weekly report page.
 PAGE = "<table><tr><td>x</td></tr><tr><td>x</td></tr><tr><th>City</th><th>1/3</th></tr><tr><td>Arden</td><td>99.5</td></tr></table>"
@@ -82,3 +84,10 @@ def test_short_sheets_are_read_once(monkeypatch):
         reads.clear()
         rows, error = xlsx.checked_rows(b"." * length, "Prices")
         assert (len(list(rows)), error, len(reads)) == (length, None, times)
+
+
+def test_lanes_of_one_task_share_no_pause(spark):
+    urls = spark.range(40).select(F.col("id").alias("source_id"), F.concat(F.lit("http://host/"), "id").alias("url"))
+    answer = lambda url, timeout: (200, str(time.monotonic()).encode())
+    times = [float(r.content) for r in fetch_manifest(urls, pause=0.1, partitions=1, opener=answer, requests_per_host=8).collect()]
+    assert max(times) - min(times) < 39 * 0.1 * 0.7

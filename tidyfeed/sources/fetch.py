@@ -1,7 +1,7 @@
 """Fetching every url of a manifest on the executors, politely and without stopping on errors.
 
 Rows are spread by host and lane. A lane's requests run in one task, one after the other, with a
-pause between them; different hosts are fetched in parallel. A host has one lane unless the
+pause between them. Lanes that share a task take turns and don't wait for each other's pauses; different hosts are fetched in parallel. A host has one lane unless the
 caller allows more.
 Every url gives one payload row: status 200 carries the content; anything else,
 including a network error, is a row with the status (when there is one) and the
@@ -53,14 +53,16 @@ def fetch_manifest(
     host = F.coalesce(F.nullif(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")), F.lit("local"))
     n = partitions or manifest.sparkSession.sparkContext.defaultParallelism
     spread = manifest.select(F.col("source_id").cast("string"), "url", host.alias("host"))
-    spread = spread.repartition(n, "host", F.pmod(F.xxhash64("url"), F.lit(requests_per_host)))
+    spread = spread.withColumn("lane", F.pmod(F.xxhash64("url"), F.lit(requests_per_host))).repartition(n, "host", "lane")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last: dict[str, float] = {}
+        last: dict[tuple[str, int], float] = {}
         for pdf in batches:
             rows, held = [], 0
-            for sid, url, h in sorted(zip(pdf["source_id"], pdf["url"], pdf["host"]), key=lambda t: t[2]):
-                wait = last.get(h, 0.0) + pause - time.monotonic()
+            # Lanes take turns, so that one is served while others pause.
+            pdf = pdf.assign(turn=pdf.groupby(["host", "lane"]).cumcount()).sort_values("turn", kind="stable")
+            for sid, url, h, lane in zip(pdf["source_id"], pdf["url"], pdf["host"], pdf["lane"]):
+                wait = last.get((h, lane), 0.0) + pause - time.monotonic()
                 if wait > 0:
                     time.sleep(wait)
                 status, content, error = None, None, None
@@ -74,7 +76,7 @@ def fetch_manifest(
                     status, error = exc.code, f"status {exc.code}"
                 except Exception as exc:  # every failure becomes a row
                     error = f"{type(exc).__name__}: {exc}"
-                last[h] = time.monotonic()
+                last[h, lane] = time.monotonic()
                 rows.append((sid, url, h, status, content, error))
                 held += len(content or b"")
                 if held >= HELD_BYTES:
