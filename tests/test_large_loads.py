@@ -91,3 +91,13 @@ def test_lanes_of_one_task_share_no_pause(spark):
     answer = lambda url, timeout: (200, str(time.monotonic()).encode())
     times = [float(r.content) for r in fetch_manifest(urls, pause=0.1, partitions=1, opener=answer, requests_per_host=8).collect()]
     assert max(times) - min(times) < 39 * 0.1 * 0.7
+
+
+def test_prices_reach_the_folders_of_their_years_without_a_sort(spark, tmp_store, monkeypatch):
+    writers = []
+    monkeypatch.setattr(fuel, "store_folder", lambda spark, path: writers.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))))
+    rows = [("Arden", None, float(year), year, "Diesel", "Retail", "Weekly", "u") for year in (2014, 2013, 2014, 2013)]
+    fuel._append_prices(spark.createDataFrame(rows, fuel.STORE_SCHEMA).coalesce(1), tmp_store + "/store")
+    # Spark sorts a task's rows by folder unless it may write to as many folders at a time.
+    assert writers[0] >= 2 and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert sorted(r.price for r in spark.read.parquet(tmp_store + "/store").collect()) == [2013.0, 2013.0, 2014.0, 2014.0]
