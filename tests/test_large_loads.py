@@ -101,3 +101,8 @@ def test_prices_reach_the_folders_of_their_years_without_a_sort(spark, tmp_store
     # Spark sorts a task's rows by folder unless it may write to as many folders at a time.
     assert writers[0] >= 2 and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
     assert sorted(r.price for r in spark.read.parquet(tmp_store + "/store").collect()) == [2013.0, 2013.0, 2014.0, 2014.0]
+
+
+def test_compared_rows_fit_the_memory_of_a_task(spark):
+    tasks, *_ = fuel.together(spark.range(100_000))
+    assert tasks == 400

@@ -54,8 +54,9 @@ STORE_SCHEMA = (
 )
 # Load order of fetches.
 FETCH_ORDER = ["fetched_at", "page_id"]
-# Pages that one task parses, or whose rows it compares.
+# Pages that one task parses, and pages whose rows it compares, which it sorts in memory.
 PAGES_PER_TASK = 1000
+PAGES_COMPARED = 250
 
 
 def header_row(year: Column) -> Column:
@@ -75,7 +76,7 @@ def together(pages: DataFrame) -> list[int | str]:
     """How the rows of pages are dealt before they are compared: the number of tasks and the columns.
 
     A page lists a region's prices side by side, so they travel in long runs that differ in date and price only."""
-    tasks = -(-pages.count() // PAGES_PER_TASK)
+    tasks = -(-pages.count() // PAGES_COMPARED)
     return [max(tasks, pages.sparkSession.sparkContext.defaultParallelism), "url", "region"]
 
 
@@ -363,6 +364,8 @@ def repaired_store(pages: DataFrame, store: DataFrame) -> DataFrame:
     both = current.unionByName(store.select(*STORE_COLUMNS, F.lit(0).alias("_current")))
     once = both.repartition(*together(pages)[:2]).groupBy(*STORE_COLUMNS).agg(F.max("_current").alias("_current"))
     fetched = F.max("_current").over(Window.partitionBy("url"))
+    # Neighbouring rows differ little, which keeps them small wherever they go next.
+    once = once.sortWithinPartitions("url", "region", "price_date")
     return once.withColumn("_fetched", fetched).where("_current = _fetched").select(*STORE_COLUMNS)
 
 
