@@ -6,7 +6,7 @@ import time
 from pyspark.sql import functions as F
 
 from tidyfeed.operators.incremental import new_rows
-from tidyfeed.plans import fuel
+from tidyfeed.plans import fuel, pump_prices
 from tidyfeed.session import spread
 from tidyfeed.sinks.stores import append_csv, read_csv_store
 from tidyfeed.sources import xlsx
@@ -106,3 +106,10 @@ def test_prices_reach_the_folders_of_their_years_without_a_sort(spark, tmp_store
 def test_compared_rows_fit_the_memory_of_a_task(spark):
     tasks, *_ = fuel.together(spark.range(100_000))
     assert tasks == 400
+
+
+def test_prices_of_a_region_travel_together_to_be_set_side_by_side(spark):
+    _, store = _tables(spark)
+    plan = pump_prices.tax_and_margin(store)._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moves) == 1 and "region" in moves[0] and "price_date" not in moves[0]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyfeed.plans import fuel, futures
+from tidyfeed.tables import read_table
 
 PRICE_REPORTS = {"retail": "Retail", "retail_excl_tax": "Retail excl tax", "wholesale": "Wholesale"}
 PRICE_KEY = ["market", "region", "price_date", "product", "frequency"]
@@ -23,21 +24,25 @@ def url_market(url: Column | str) -> Column:
     return F.nullif(F.regexp_extract(url, r"(?s)^.*?/reports/([^/?#]*)", 1), F.lit(""))
 
 
-def tax_and_margin(prices: DataFrame) -> DataFrame:
+def tax_and_margin(prices: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per market, region, date, product and frequency, from stored prices of all reports.
 
-    All reports are set side by side in one aggregation, so every price moves once at most. Of several prices the highest counts.
+    All reports are set side by side in one aggregation, so every price moves once at most. Prices are dealt to ``tasks`` by what the
+    rows of a region in a report share, so that these travel side by side and compress well. Of several prices the highest counts.
     """
     known = prices.where("region IS NOT NULL AND price_date IS NOT NULL AND price IS NOT NULL").where(F.col("report").isin(*PRICE_REPORTS.values()))
     of_report = [F.max(F.when(F.col("report") == report, F.col("price"))).alias(name) for name, report in PRICE_REPORTS.items()]
-    sides = known.withColumn("market", url_market("url")).groupBy(*PRICE_KEY).agg(*of_report)
+    dealt_by = [name for name in PRICE_KEY if name != "price_date"]
+    placed = known.select(url_market("url").alias("market"), *PRICE_KEY[1:], "report", "price")
+    sides = placed.repartition(*([tasks] if tasks else []), *dealt_by).groupBy(*PRICE_KEY).agg(*of_report)
     tax, margin = F.col("retail") - F.col("retail_excl_tax"), F.col("retail_excl_tax") - F.col("wholesale")
     return sides.select("*", tax.alias("tax"), margin.alias("margin"))
 
 
 def fuel_tax_and_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pump price of the repaired fuel store, split into wholesale price, margin and tax."""
-    return tax_and_margin(fuel.fuel_store_repair(spark, tables_dir))
+    tasks, *_ = fuel.together(read_table(spark, tables_dir, "fuel_pages"))
+    return tax_and_margin(fuel.fuel_store_repair(spark, tables_dir), tasks)
 
 
 def weekly_moves(prices: DataFrame) -> DataFrame:
