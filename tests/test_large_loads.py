@@ -1,7 +1,9 @@
 """What keeps loads of many pages cheap: rows move once, tasks stay short, files stay small."""
 
+import io
 import os
 import time
+import zipfile
 
 from pyspark.sql import functions as F
 
@@ -113,3 +115,24 @@ def test_prices_of_a_region_travel_together_to_be_set_side_by_side(spark):
     plan = pump_prices.tax_and_margin(store)._jdf.queryExecution().executedPlan().toString()
     moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(moves) == 1 and "region" in moves[0] and "price_date" not in moves[0]
+
+
+def test_short_worksheets_are_parsed_in_one_go(monkeypatch):
+    # Made up for the test: a workbook with one sheet, which leaves out a row and a cell.
+    main, office = "http://schemas.openxmlformats.org/spreadsheetml/2006/main", "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    parts = {
+        "xl/workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{office}"><sheets><sheet name="Prices" r:id="a"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="a" Target="s.xml"/></Relationships>',
+        "xl/sharedStrings.xml": f'<sst xmlns="{main}"><si><t>City</t></si></sst>',
+        "xl/s.xml": f'<worksheet xmlns="{main}"><sheetData><row r="1"><c r="A1" t="s"><v>0</v></c></row><row r="3"><c r="B3"><v>5</v></c><c><v>6</v></c></row></sheetData></worksheet>',
+    }
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w") as file:
+        for name, text in parts.items():
+            file.writestr(name, text)
+    with monkeypatch.context() as short:
+        short.setattr(xlsx.ET, "iterparse", None)
+        rows = list(xlsx.sheet_rows(data.getvalue(), "Prices"))
+    assert rows == [["City"], [], [None, "5", "6"]]
+    monkeypatch.setattr(xlsx, "SHORT_PART", 0)
+    assert list(xlsx.sheet_rows(data.getvalue(), "Prices")) == rows
