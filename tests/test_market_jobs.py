@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 from datetime import date, datetime, timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -88,6 +88,35 @@ def test_pass_through_pairs_weeks_with_futures(spark):
     same_rows(got, want)
 
 
+def test_pass_through_compares_blocks_instead_of_joining_moves(spark, monkeypatch):
+    monkeypatch.setattr(pump_prices, "PUMP_BLOCK", 2)
+    monkeypatch.setattr(pump_prices, "FUTURES_BLOCK", 1)
+    rng = np.random.default_rng(8)
+    start = date(2019, 1, 7)
+    # Regions move by chance, but R3 rises by the same amount in each of the first 15 weeks, which are all that contract C2 has.
+    pump = {f"R{k}": {start + timedelta(7 * i): round(0.3 * i if k == 3 and i < 15 else float(rng.normal(100, 5)), 1) for i in range(30) if i % 11 != k} for k in range(5)}
+    changes = {f"C{k}": {start + timedelta(i): round(float(rng.normal(0, 1)), 2) for i in range(1, 95 if k == 2 else 200, k + 1)} for k in range(3)}
+    prices = spark.createDataFrame(
+        [("m", region, day, "Diesel", "Weekly", price) for region, held in pump.items() for day, price in held.items()],
+        "market string, region string, price_date date, product string, frequency string, retail double")
+    front = spark.createDataFrame([(name, day, change) for name, held in changes.items() for day, change in held.items()], "contract string, trade_date date, change double")
+    found = pump_prices.pass_through(prices, front)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    want = {}
+    for (contract, held), (region, known), lag in product(changes.items(), pump.items(), range(9)):
+        pairs = []
+        for day in known:
+            inside = [change for at, change in held.items() if day - timedelta(7 * lag + 7) < at <= day - timedelta(7 * lag)]
+            if day - timedelta(7) in known and inside:
+                pairs.append((round(sum(inside), 6), round(known[day] - known[day - timedelta(7)], 6)))
+        if len(pairs) >= 3:
+            x, y = map(np.array, zip(*pairs))
+            still = np.ptp(x) == 0 or np.ptp(y) == 0
+            want[contract, region, lag] = (len(pairs), None, None) if still else (len(pairs), float(np.polyfit(x, y, 1)[0]), float(np.corrcoef(x, y)[0, 1]))
+    assert want["C2", "R3", 0][1:] == (None, None) and want["C1", "R3", 0][1] is not None
+    same_rows({(r.contract, r.region, r.lag): (r.weeks, r.slope, r.correlation) for r in found.collect()}, want)
+
+
 @pytest.fixture(scope="module")
 def quotes():
     """Eleven tickers with gaps, one without movement, one with a zero close, and repeated bars."""

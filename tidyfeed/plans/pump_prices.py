@@ -2,14 +2,20 @@
 
 The retail, tax-free and wholesale reports of the fuel store are set side by side: tax is what lies between the first two, the
 retailer's margin what lies between the last two.
+
+Pump prices and futures are compared block by block. The moves of a region's product are one row, and so are those of a contract. One
+task multiplies the moves of a block of each as matrices, so no join carries a row for each pair of moves.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyfeed.plans import fuel, futures
+from tidyfeed.session import stage_counted
 from tidyfeed.tables import read_table
 
 PRICE_REPORTS = {"retail": "Retail", "retail_excl_tax": "Retail excl tax", "wholesale": "Wholesale"}
@@ -17,6 +23,10 @@ PRICE_KEY = ["market", "region", "price_date", "product", "frequency"]
 # Weeks by which pump prices may trail the futures.
 LAGS = range(9)
 LEAST_PAIRS = 3
+# Regions' products, and contracts, to a block.
+PUMP_BLOCK = 256
+FUTURES_BLOCK = 32
+FOUND = "contract string, market string, region string, product string, lag int, weeks bigint, slope double, correlation double"
 
 
 def url_market(url: Column | str) -> Column:
@@ -61,23 +71,100 @@ def futures_moves(front: DataFrame) -> DataFrame:
     return days.groupBy("contract", "week_end").agg(F.round(F.sum("change"), 6).alias("futures_move"))
 
 
+def _exact_moments(x: np.ndarray, y: np.ndarray, has_y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Variances of ``x`` and of every column of ``y``, and their covariances, over the days that a column has; a variance is 0 only
+    where all values are equal."""
+    n, x = has_y.sum(0), x[:, None]
+    from_mean = [np.where(has_y, side - np.where(has_y, side, 0).sum(0) / n, 0) for side in (x, y)]
+    still = [np.where(has_y, side, np.inf).min(0) == np.where(has_y, side, -np.inf).max(0) for side in (x, y)]
+    var_x, var_y = (np.where(same, 0, (side * side).sum(0) / n) for same, side in zip(still, from_mean))
+    return var_x, var_y, (from_mean[0] * from_mean[1]).sum(0) / n
+
+
+def paired_moments(x: np.ndarray, has_x: np.ndarray, y: np.ndarray, has_y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Common days of all columns of ``x`` with all of ``y``, and over these days both variances and the covariance.
+
+    ``has_x`` and ``has_y`` tell which days a column has. A variance is 0 only where all values are equal."""
+    mx, my = has_x.astype(float), has_y.astype(float)
+    raw_x, raw_y = x, y
+    with np.errstate(divide="ignore", invalid="ignore"):
+        # Sums of values near zero lose few digits; the results don't depend on the shift.
+        x, y = (np.where(has, side - np.where(has, side, 0).sum(0) / np.maximum(has.sum(0), 1), 0) for side, has in ((x, has_x), (y, has_y)))
+        n = mx.T @ my
+        mean_x, mean_y = x.T @ my / n, mx.T @ y / n
+        square_x, square_y = (x * x).T @ my / n, mx.T @ (y * y) / n
+        var_x, var_y, both = square_x - mean_x**2, square_y - mean_y**2, x.T @ y / n - mean_x * mean_y
+        # Small differences of large squares are mostly rounding, so these few are taken again from the moves themselves.
+        doubtful = (n >= LEAST_PAIRS) & ~((var_x > 1e-3 * square_x) & (var_y > 1e-3 * square_y))
+        for i in np.nonzero(doubtful.any(1))[0]:
+            j, days = np.nonzero(doubtful[i])[0], has_x[:, i]
+            var_x[i, j], var_y[i, j], both[i, j] = _exact_moments(raw_x[days, i], raw_y[np.ix_(days, j)], has_y[np.ix_(days, j)])
+    return n.astype(np.int64), var_x, var_y, both
+
+
+def _by_day(series: pa.Table, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The moves of every row of ``series`` as columns over the given sorted days, and which days each has."""
+    moves, has = np.zeros((len(days), len(series))), np.zeros((len(days), len(series)), dtype=bool)
+    for column, (at, values) in enumerate(zip(series["days"], series["moves"])):
+        at, values = at.values.to_numpy(), values.values.to_numpy()
+        row = np.minimum(np.searchsorted(days, at), len(days) - 1)
+        known = days[row] == at
+        moves[row[known], column], has[row[known], column] = values[known], True
+    return moves, has
+
+
+def _block_pass_through(pump: pa.Table, crude: pa.Table) -> pa.Table:
+    """What :func:`pass_through` finds between a block of pump prices and a block of contracts."""
+    schema = pa.schema([(name, pa.string()) for name in ("contract", "market", "region", "product")]
+                       + [("lag", pa.int32()), ("weeks", pa.int64()), ("slope", pa.float64()), ("correlation", pa.float64())])
+    if not len(pump) or not len(crude):
+        return schema.empty_table()
+    dates = np.unique(np.concatenate([row.values.to_numpy() for row in pump["days"]]))
+    y, has_y = _by_day(pump, dates)
+    week_ends = np.unique(np.concatenate([dates - 7 * lag for lag in LAGS]))
+    x, has_x = _by_day(crude, week_ends)
+    found = []
+    for lag in LAGS:
+        at = np.searchsorted(week_ends, dates - 7 * lag)
+        weeks, var_x, var_y, both = paired_moments(x[at], has_x[at], y, has_y)
+        i, j = np.nonzero(weeks >= LEAST_PAIRS)
+        var_x, var_y, both = var_x[i, j], var_y[i, j], both[i, j]
+        still = (var_x == 0) | (var_y == 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            slope, correlation = both / var_x, both / (np.sqrt(var_x) * np.sqrt(var_y))
+        found.append(pa.table([
+            crude["contract"].take(pa.array(i)), *[pump[name].take(pa.array(j)) for name in ("market", "region", "product")],
+            pa.array(np.full(len(i), lag, np.int32)), pa.array(weeks[i, j]), pa.array(slope, mask=still), pa.array(correlation, mask=still),
+        ], schema=schema))
+    return pa.concat_tables(found)
+
+
+def _series(moves: DataFrame, keys: list[str], day: str, move: str) -> tuple[DataFrame, int]:
+    """One row per key with its ``days`` and ``moves``, staged, and the number of rows."""
+    listed = moves.groupBy(*keys).agg(F.collect_list(F.struct(F.unix_date(day).alias("day"), F.col(move).alias("move"))).alias("_s"))
+    return stage_counted(listed.select(*keys, F.col("_s.day").alias("days"), F.col("_s.move").alias("moves")), f"{move}s".replace("_", "-"))
+
+
 def pass_through(prices: DataFrame, front: DataFrame) -> DataFrame:
     """How pump price moves follow futures moves, per contract, market, region, product and lag in weeks.
 
     Slope and correlation are null where one side never moves differently. Combinations of fewer than three pairs are left out.
     """
-    lagged = weekly_moves(prices).withColumn("lag", F.explode(F.array(*map(F.lit, LAGS))))
-    pairs = lagged.withColumn("week_end", F.expr("date_sub(price_date, 7 * lag)")).join(futures_moves(front), "week_end")
-    x, y = F.col("futures_move"), F.col("pump_move")
-    found = pairs.groupBy("contract", "market", "region", "product", "lag").agg(
-        F.count(F.lit(1)).alias("weeks"), F.covar_pop(x, y).alias("_both"), F.stddev_pop(x).alias("_x"), F.stddev_pop(y).alias("_y"),
-        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("_both_move"),
-    )
-    return found.where(F.col("weeks") >= LEAST_PAIRS).select(
-        "contract", "market", "region", "product", F.col("lag").cast("int").alias("lag"), "weeks",
-        F.when(F.col("_both_move"), F.try_divide("_both", F.col("_x") * F.col("_x"))).alias("slope"),
-        F.when(F.col("_both_move"), F.try_divide("_both", F.col("_x") * F.col("_y"))).alias("correlation"),
-    )
+    pump_key = ["market", "region", "product"]
+    pump, pumps = _series(weekly_moves(prices), pump_key, "price_date", "pump_move")
+    crude, contracts = _series(futures_moves(front), ["contract"], "week_end", "futures_move")
+    pump_blocks, crude_blocks = (max(1, -(-rows // size)) for rows, size in ((pumps, PUMP_BLOCK), (contracts, FUTURES_BLOCK)))
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def block(keys: list[str], blocks: int) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")
+
+    pump = pump.withColumn("pump_block", block(pump_key, pump_blocks)).withColumn("crude_block", every(crude_blocks))
+    crude = crude.withColumn("crude_block", block(["contract"], crude_blocks)).withColumn("pump_block", every(pump_blocks))
+    met = ["pump_block", "crude_block"]
+    return pump.groupBy(*met).cogroup(crude.groupBy(*met)).applyInArrow(_block_pass_through, FOUND)
 
 
 def pump_price_pass_through(spark: SparkSession, tables_dir: str) -> DataFrame:
